@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringscope.config import RingRule
+from ringscope.session import materialize
 
 MAX_ROUNDS = 100
 
@@ -27,7 +28,9 @@ def _large_star(e: DataFrame) -> DataFrame:
     both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
     low = both.groupBy("u").agg(F.min("v").alias("__m")).select("u", F.least("u", "__m").alias("__m"))
     out = both.join(low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("__m").alias("b"))
-    return _canonical(out, "a", "b").distinct()
+    # duplicates are harmless here: the small-star step that follows groups
+    # them away and ends with a distinct
+    return _canonical(out, "a", "b")
 
 
 def _small_star(e: DataFrame) -> DataFrame:
@@ -40,29 +43,33 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 def _is_star_forest(e: DataFrame) -> bool:
     """Each larger endpoint has one edge, and no smaller endpoint is also a
-    larger endpoint: every component is a star around its smallest id."""
-    multi = e.groupBy("v").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(F.col("v").alias("x"))
-    chained = e.join(e.select(F.col("v").alias("u")), "u", "left_semi").select(F.col("u").alias("x"))
-    return multi.unionByName(chained).limit(1).count() == 0
+    larger endpoint: every component is a star around its smallest id.
+    Checked with one partially aggregated group-by over both endpoints."""
+    ends = e.select(F.col("u").alias("x"), F.lit(0).alias("as_v"), F.lit(1).alias("as_u")).unionByName(
+        e.select(F.col("v").alias("x"), F.lit(1).alias("as_v"), F.lit(0).alias("as_u"))
+    )
+    roles = ends.groupBy("x").agg(F.sum("as_v").alias("nv"), F.max("as_u").alias("hu"))
+    bad = roles.where((F.col("nv") > 1) | ((F.col("nv") >= 1) & (F.col("hu") == 1)))
+    return bad.limit(1).count() == 0
 
 
 # G1
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(member_id, component): every vertex of the undirected edge list with
     the smallest id of its connected component."""
-    e = _canonical(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))).distinct().checkpoint()
+    e = materialize(_canonical(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))).distinct())
     vertices = e.select(F.col("u").alias("member_id")).unionByName(e.select(F.col("v").alias("member_id"))).distinct()
     rounds = 0
     while not _is_star_forest(e):
         rounds += 1
         if rounds > max_rounds:
             raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-        e = _small_star(_large_star(e)).checkpoint()
+        e = materialize(_small_star(_large_star(e)))
     labels = e.select(F.col("v").alias("member_id"), F.col("u").alias("component"))
-    return (
-        vertices.join(labels, "member_id", "left")
-        .select("member_id", F.coalesce("component", "member_id").alias("component"))
-        .checkpoint()
+    return materialize(
+        vertices.join(labels, "member_id", "left").select(
+            "member_id", F.coalesce("component", "member_id").alias("component")
+        )
     )
 
 
@@ -120,8 +127,8 @@ def pagerank(
         .distinct()
     )
     out_deg = both.groupBy("s").agg(F.count(F.lit(1)).alias("__deg"))
-    links = both.join(out_deg, "s").checkpoint()
-    ranks = out_deg.select(F.col("s").alias("member_id"), F.lit(1.0).alias("rank")).checkpoint()
+    links = materialize(both.join(out_deg, "s"))
+    ranks = materialize(out_deg.select(F.col("s").alias("member_id"), F.lit(1.0).alias("rank")))
     n = ranks.count()
     if n == 0:
         return ranks.select("member_id", F.col("rank").alias("pagerank"))
@@ -131,11 +138,10 @@ def pagerank(
             .groupBy(F.col("d").alias("member_id"))
             .agg(F.sum(F.col("rank") / F.col("__deg")).alias("__in"))
         )
-        new = (
+        new = materialize(
             ranks.select("member_id")
             .join(sums, "member_id", "left")
             .select("member_id", (F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("__in", F.lit(0.0))).alias("rank"))
-            .checkpoint()
         )
         delta = new.join(ranks.withColumnRenamed("rank", "__old"), "member_id").agg(
             F.max(F.abs(F.col("rank") - F.col("__old"))).alias("d")

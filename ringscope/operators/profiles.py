@@ -73,10 +73,11 @@ def valid_orders(orders: DataFrame) -> Column:
 
 
 def _latest(df: DataFrame, member: str, time: str, columns: list[str]) -> DataFrame:
-    """Distinct rows at each member's largest non-NULL time, ties kept."""
-    rows = df.where(F.col(member).isNotNull() & F.col(time).isNotNull())
+    """Rows at each member's largest non-NULL time, ties kept. The input
+    holds distinct rows of `columns`, so the output does too."""
+    rows = df.where(F.col(member).isNotNull() & F.col(time).isNotNull()).select(*columns)
     latest = rows.groupBy(member).agg(F.max(time).alias(time))
-    return rows.join(latest, [member, time], "left_semi").select(*columns).distinct()
+    return rows.join(latest, [member, time], "left_semi")
 
 
 # P1
@@ -259,7 +260,7 @@ def prepare_profiles(
             **{c: F.coalesce(c, F.lit(0).cast("decimal(18,2)")) for c in AMOUNT_FACTS},
         }
     ).distinct()
-    return fanout_features(active, fanout)
+    return fanout_features(active, fanout).select(*PROFILE_COLUMNS)
 
 
 # P13
@@ -284,7 +285,7 @@ def fanout_features(profiles: DataFrame, fanout: DataFrame) -> DataFrame:
         f: F.when(F.col(k).isNotNull(), F.col(f"__f_{k}")).otherwise(fallback).cast("bigint")
         for f, k in FANOUT_COLUMNS
     }
-    return out.withColumns(fanouts).select(*PROFILE_COLUMNS)
+    return out.withColumns(fanouts).select(*profiles.columns, *fanouts.keys())
 
 
 # P14

@@ -27,7 +27,7 @@ from ringscope.operators import legacy as R9
 from ringscope.operators import linking as L
 from ringscope.operators import profiles as P
 from ringscope.operators import scoring as R
-from ringscope.session import dataset_warehouse, join_path, prepare_session
+from ringscope.session import dataset_warehouse, join_path, materialize, prepare_session
 from ringscope.sources.files import export_report
 from ringscope.sources.store import (
     overwrite_partition,
@@ -107,7 +107,7 @@ class DailyRun:
 
     @cached_property
     def identity(self) -> DataFrame:
-        return P.resolve_identity(self.latest_events, self.latest_orders).checkpoint()
+        return materialize(P.resolve_identity(self.latest_events, self.latest_orders))
 
     @cached_property
     def coupons_by_member(self) -> DataFrame:
@@ -170,11 +170,11 @@ class DailyRun:
     @cached_property
     def detector_rows(self) -> DataFrame:
         """Scaled detector input rows (profile grain)."""
-        return L.scale_fanout(self.profiles).checkpoint()
+        return materialize(L.scale_fanout(self.profiles))
 
     @cached_property
     def identity_pairs(self) -> DataFrame:
-        return L.identity_points(self.detector_rows).checkpoint()
+        return materialize(L.identity_points(self.detector_rows))
 
     @cached_property
     def behaviour(self) -> DataFrame:
@@ -182,7 +182,7 @@ class DailyRun:
 
     @cached_property
     def edges(self) -> DataFrame:
-        return L.strong_edges(self.behaviour, self.config.edge).checkpoint()
+        return materialize(L.strong_edges(self.behaviour, self.config.edge))
 
     @cached_property
     def components(self) -> DataFrame:
@@ -190,17 +190,17 @@ class DailyRun:
 
     @cached_property
     def degrees(self) -> DataFrame:
-        return G.vertex_degrees(self.edges).checkpoint()
+        return materialize(G.vertex_degrees(self.edges))
 
     def rings(self, rule: RingRule | None = None) -> DataFrame:
         rule = rule or self.config.ring
         if rule not in self._rings:
-            self._rings[rule] = G.find_rings(self.components, self.degrees, rule).checkpoint()
+            self._rings[rule] = materialize(G.find_rings(self.components, self.degrees, rule))
         return self._rings[rule]
 
     @cached_property
     def ring_facts(self) -> DataFrame:
-        return R.ring_orders(self.rings(), self.detector_rows, self.profile_orders).checkpoint()
+        return materialize(R.ring_orders(self.rings(), self.detector_rows, self.profile_orders))
 
     @cached_property
     def register_peaks(self) -> DataFrame:
@@ -224,7 +224,7 @@ class DailyRun:
 
     @cached_property
     def ring_scores(self) -> DataFrame:
-        return R.ring_score(self.register_scores, self.device_scores, self.purchase_scores).checkpoint()
+        return materialize(R.ring_score(self.register_scores, self.device_scores, self.purchase_scores))
 
     @cached_property
     def member_scores(self) -> DataFrame:
@@ -261,7 +261,7 @@ class DailyRun:
     @cached_property
     def legacy_facts(self) -> DataFrame:
         s = self.src
-        return R9.ring_coupon_facts(self.rings(), self.profile_orders, self.identity, s.members, s.coupons).checkpoint()
+        return materialize(R9.ring_coupon_facts(self.rings(), self.profile_orders, self.identity, s.members, s.coupons))
 
     @cached_property
     def legacy_parts(self) -> dict[str, DataFrame]:

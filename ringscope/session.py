@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # SQL settings a job needs; set only at session level, never per query.
 JOB_SQL_CONF = {
@@ -79,3 +79,11 @@ def join_path(root: str, *parts: str) -> str:
     for part in parts:
         out = f"{out}/{part.strip('/')}"
     return out
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage with an eager reliable checkpoint in the shared
+    checkpoint folder; Spark computes the plan once, in the job that writes
+    the checkpoint files."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
