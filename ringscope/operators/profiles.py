@@ -77,7 +77,7 @@ def _latest(df: DataFrame, member: str, time: str, columns: list[str]) -> DataFr
     holds distinct rows of `columns`, so the output does too."""
     rows = df.where(F.col(member).isNotNull() & F.col(time).isNotNull()).select(*columns)
     latest = rows.groupBy(member).agg(F.max(time).alias(time))
-    return rows.join(latest, [member, time], "left_semi")
+    return rows.join(latest, [member, time], "left_semi").select(*columns)
 
 
 # P1
