@@ -8,10 +8,11 @@ import pytest
 
 from ringscope.operators.detection_sql import ORACLE_SQL as DETECTION_SQL
 from ringscope.operators.profiles_sql import ORACLE_SQL as PROFILE_SQL
+from ringscope.operators.reports_sql import ORACLE_SQL as REPORT_SQL
 from ringscope.plans import queries as Q
 from tests.oracle import connect, diff
 
-ORACLES = {**PROFILE_SQL, **DETECTION_SQL}
+ORACLES = {**PROFILE_SQL, **DETECTION_SQL, **REPORT_SQL}
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
