@@ -6,6 +6,8 @@ generation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -78,3 +80,19 @@ def hundredths(c: str | Column) -> Column:
 def ts_text(ts: str | Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' text of a timestamp, NULL stays NULL."""
     return F.date_format(col(ts), "yyyy-MM-dd HH:mm:ss")
+
+
+def day_start(day: dt.date) -> Column:
+    """Midnight (session time zone, UTC for the jobs) at the start of a day,
+    as a timestamp literal that Parquet filter pushdown can use."""
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp")
+
+
+def on_or_after_day(ts: str | Column, day: dt.date) -> Column:
+    """ts falls on `day` or later; a pushable range test."""
+    return col(ts) >= day_start(day)
+
+
+def on_day(ts: str | Column, day: dt.date) -> Column:
+    """ts falls on `day`; a pushable range test."""
+    return (col(ts) >= day_start(day)) & (col(ts) < day_start(day + dt.timedelta(days=1)))

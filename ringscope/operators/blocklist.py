@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringscope.functions.columns import ts_text
+from ringscope.functions.columns import on_day, ts_text
 from ringscope.operators.scoring import PART_COLUMNS
 
 SUSPECT_COLUMNS = (
@@ -141,7 +141,7 @@ def republish_blocklist(history_day: DataFrame, exemptions: DataFrame) -> DataFr
 # B6
 def order_line_details(profile_orders: DataFrame, order_lines: DataFrame, report_day: dt.date) -> DataFrame:
     """Lines of the report day's profile orders with each line's discount."""
-    day_orders = profile_orders.where(F.to_date("sale_time") == F.lit(report_day))
+    day_orders = profile_orders.where(on_day("sale_time", report_day))
     lines = order_lines.select(
         "order_no", "goods_name", "goods_code", "item_amount", "sale_sum", "sale_price", "order_detail_no"
     )
@@ -217,7 +217,7 @@ def intercepted_orders(
     """The report day's intercepted orders with their lines, ring and
     follow-up action."""
     abn = abnormal_orders.where(
-        (F.col("abn_code") == code) & (F.to_date("create_time") == F.lit(report_day))
+        (F.col("abn_code") == code) & on_day("create_time", report_day)
     ).select(F.col("order_no").alias("__abn_no"), "abn_log_record", "follow_up_action")
     lines = line_details
     joined = abn.join(lines, abn.__abn_no == lines.order_no, "left")

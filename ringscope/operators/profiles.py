@@ -21,7 +21,7 @@ from ringscope.config import (
     IDENTITY_EVENT_CODE,
     VIP_LEVEL,
 )
-from ringscope.functions.columns import address_prefix, clean, composite_key
+from ringscope.functions.columns import address_prefix, clean, composite_key, day_start, on_or_after_day
 
 MEMBER_FACTS = (
     "ecp_ind",
@@ -117,7 +117,7 @@ def order_identity(
     """IP (from the checkout) and device (from each line) of online orders
     from `from_year` on, valid or not; distinct."""
     online = orders.where(
-        (F.col("online_order_ind") == "1") & (F.year("sale_time") >= from_year)
+        (F.col("online_order_ind") == "1") & on_or_after_day("sale_time", dt.date(from_year, 1, 1))
     ).select("order_no", "parent_order_no", "member_id", "sale_time")
     ips = checkouts.select(F.col("order_parent_no").alias("parent_order_no"), F.col("user_ip").alias("ip"))
     devices = order_lines.select("order_no", F.col("device_no").alias("device_id")).distinct()
@@ -233,7 +233,7 @@ def active_contacts(orders: DataFrame, base: DataFrame, window_start: dt.date) -
     recent = orders.where(
         valid_orders(orders)
         & F.col("member_id").isNotNull()
-        & (F.to_date("sale_time") >= F.lit(window_start))
+        & on_or_after_day("sale_time", window_start)
     ).select("member_id", "recept_name", "recept_address_detail", "recept_phone")
     return base.join(
         recent, ["member_id", "recept_name", "recept_address_detail", "recept_phone"], "left_semi"
@@ -320,13 +320,13 @@ def member_population(members: DataFrame, orders: DataFrame, cut_year: int = 201
     """Registrations per year up to `cut_year` (month 99), then distinct
     buyers per month."""
     registered = (
-        members.where(F.col("register_time").isNotNull() & (F.year("register_time") <= cut_year))
+        members.where(F.col("register_time") < day_start(dt.date(cut_year + 1, 1, 1)))
         .groupBy(F.year("register_time").alias("year"))
         .agg(F.count_distinct("member_id").alias("members"))
         .select("year", F.lit(99).alias("month"), "members")
     )
     buyers = (
-        orders.where(F.col("sale_time").isNotNull() & (F.year("sale_time") > cut_year))
+        orders.where(on_or_after_day("sale_time", dt.date(cut_year + 1, 1, 1)))
         .groupBy(F.year("sale_time").alias("year"), F.month("sale_time").alias("month"))
         .agg(F.count_distinct("member_id").alias("members"))
     )
