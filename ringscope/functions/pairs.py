@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringscope.session import materialize
+
 # Members per tile of a crowded key value.
 DEFAULT_TILE = 2048
 # Crowded values are looked up through a broadcast table only while there are
@@ -37,7 +39,10 @@ def tiled_pairs(
 
     `values` holds distinct (group..., member) rows with non-NULL groups.
     Returns (group..., src, dst) with src < dst, one row per pair and group.
+    The input is checkpointed first: it is read by the size count and by
+    both sides of the join, and is far smaller than the pairs it yields.
     """
+    values = materialize(values)
     sizes = group_sizes(values, group_cols)
     crowded = sizes.where(F.col("__g") > tile)
     n_crowded = crowded.count()
