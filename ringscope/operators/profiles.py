@@ -164,7 +164,36 @@ def address_prefixes(orders: DataFrame) -> DataFrame:
     return with_address_prefix(addresses)
 
 
-# P8, P9
+# P6
+def normalize_missing(
+    df: DataFrame, text: tuple[str, ...] = (), amounts: tuple[str, ...] = (), counts: tuple[str, ...] = ()
+) -> DataFrame:
+    """Blank or NULL text becomes NULL; NULL amounts become 0.00 and NULL
+    counts 0. Times stay NULL when missing."""
+    return df.withColumns(
+        {
+            **{c: clean(c) for c in text},
+            **{c: F.coalesce(F.col(c), F.lit(0).cast("decimal(18,2)")) for c in amounts},
+            **{c: F.coalesce(F.col(c), F.lit(0).cast(df.schema[c].dataType)) for c in counts},
+        }
+    )
+
+
+# P9
+def composite_keys(df: DataFrame) -> DataFrame:
+    """Add the ten two-field linking keys from cleaned IP, device, phone,
+    name and address prefix; a key is NULL when either part is."""
+    parts = {
+        "ip": clean("ip"),
+        "device_id": clean("device_id"),
+        "recept_phone": clean("recept_phone"),
+        "recept_name": clean("recept_name"),
+        "recept_address_same": F.col("recept_address_same"),
+    }
+    return df.withColumns({name: composite_key(parts[a], parts[b]) for name, a, b in COMPOSITE_KEYS})
+
+
+# P8
 def member_base(orders: DataFrame, identity: DataFrame, members: DataFrame) -> DataFrame:
     """All-history base: distinct delivery contacts of valid orders with the
     member's resolved IP and device, registration, member facts and the ten
@@ -175,17 +204,8 @@ def member_base(orders: DataFrame, identity: DataFrame, members: DataFrame) -> D
     ident = identity.select("member_id", clean("ip").alias("ip"), clean("device_id").alias("device_id"))
     facts = members.select("member_id", "register_time", *MEMBER_FACTS)
     base = contacts.join(ident, "member_id", "left").join(facts, "member_id", "left")
-    base = base.withColumn("recept_address_same", address_prefix("recept_address_detail"))
-    cleaned = {
-        "ip": F.col("ip"),
-        "device_id": F.col("device_id"),
-        "recept_phone": clean("recept_phone"),
-        "recept_name": clean("recept_name"),
-        "recept_address_same": F.col("recept_address_same"),
-    }
-    keys = [composite_key(cleaned[a], cleaned[b]).alias(name) for name, a, b in COMPOSITE_KEYS]
-    head = ("member_id", "register_time", "ip", "device_id") + CONTACT
-    return base.select(*head, *keys, *MEMBER_FACTS).distinct()
+    base = composite_keys(base.withColumn("recept_address_same", address_prefix("recept_address_detail")))
+    return base.select(*BASE_COLUMNS).distinct()
 
 
 # P10
@@ -253,12 +273,10 @@ def prepare_profiles(
     active = active_contacts(orders, base, window_start).withColumns(
         {c: clean(c) for c in ("recept_name", "recept_address_detail", "recept_phone")}
     )
-    active = active.join(coupons_by_member, "member_id", "left").withColumns(
-        {
-            "coupon_count": F.coalesce("coupon_count", F.lit(0).cast("bigint")),
-            "coupon_last_type": F.coalesce("coupon_last_type", F.lit(0)),
-            **{c: F.coalesce(c, F.lit(0).cast("decimal(18,2)")) for c in AMOUNT_FACTS},
-        }
+    active = normalize_missing(
+        active.join(coupons_by_member, "member_id", "left"),
+        amounts=AMOUNT_FACTS,
+        counts=("coupon_count", "coupon_last_type"),
     ).distinct()
     return fanout_features(active, fanout).select(*PROFILE_COLUMNS)
 

@@ -30,6 +30,7 @@ from ringscope.operators import scoring as R
 from ringscope.session import dataset_warehouse, join_path, materialize, prepare_session
 from ringscope.sources.files import export_report
 from ringscope.sources.store import (
+    create_partitioned,
     overwrite_partition,
     partition_path,
     read_partitioned,
@@ -234,6 +235,7 @@ class DailyRun:
     def detected(self) -> DataFrame:
         """Detection job: store the run's partition of the scores table and
         return its rows with the partition columns."""
+        create_partitioned(self.spark, self.path("scores"), SCORES_DDL, ["year", "month", "day", "category"])
         overwrite_partition(self.member_scores, self.path("scores"), self.day_spec)
         return self.run_scores()
 
@@ -315,6 +317,7 @@ class DailyRun:
         Returns the history rows."""
         spec = [("day", self.config.day.isoformat()), ("special", "normal")]
         history = self.path("blocklist_history")
+        create_partitioned(self.spark, history, HISTORY_DDL, ["day", "special"])
         overwrite_partition(B.blocklist_rows(self.exempted_suspects), history, spec)
         rows = self.spark.read.schema(HISTORY_DDL).parquet(partition_path(history, spec)).select(*B.BLOCKLIST_COLUMNS)
         replace_table(B.current_blocklist(rows), self.path("blocklist"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +45,15 @@ def append_partition(df: DataFrame, path: str, spec: Sequence[tuple[str, object]
     data.write.mode("append").parquet(partition_path(path, spec))
 
 
+def create_partitioned(spark: SparkSession, path: str, ddl: str, partition_cols: Sequence[str]) -> DataFrame:
+    """Declare an empty partitioned table at `path` with the given schema,
+    unless it exists already. Returns the table."""
+    if not table_exists(spark, path):
+        empty = spark.createDataFrame([], ddl)
+        empty.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+    return read_partitioned(spark, path, ddl)
+
+
 def read_partitioned(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Read a partitioned table with a fixed schema, partition columns
     included, so partition values keep their declared types."""
@@ -51,10 +61,13 @@ def read_partitioned(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    """Whether a table folder exists (Spark checks the path when a reader
+    is created)."""
+    try:
+        spark.read.schema("__probe int").parquet(path)
+        return True
+    except AnalysisException:
+        return False
 
 
 def with_partition_values(df: DataFrame, spec: Sequence[tuple[str, object]], types: dict[str, str]) -> DataFrame:

@@ -47,9 +47,13 @@ def test_tracking_scan_is_pruned_and_filtered(spark, data_root):
 
 
 def test_order_scan_pushes_the_year_filter(spark, data_root):
+    from ringscope.operators.profiles import order_identity
+    from ringscope.sources.tables import Sources
+
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     try:
-        plan = _plan(Q.order_identity(spark, os.path.join(data_root, "sf0.001")))
+        src = Sources(spark, os.path.join(data_root, "sf0.001"))
+        plan = _plan(order_identity(src.shop_orders, src.checkouts, src.order_lines))
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThanOrEqual(sale_time" in plan
