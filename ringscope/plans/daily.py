@@ -405,33 +405,51 @@ class DailyRun:
             self.__dict__.pop(name, None)
         self._rings.clear()
 
-    def daily_ring_run(self, fail_on_gate: bool = False) -> DataFrame:
-        """The whole day: prepare, detect, publish, gate (rerunning detection
-        and publication up to `max_attempts` times), export the reports.
+    def detection_inputs(self) -> tuple[str, ...]:
+        """Fingerprint of the stored tables detection reads: their data
+        files, which are renamed whenever a table is rewritten."""
+        files = []
+        for name in ("profiles", "profile_orders"):
+            files += self.spark.read.parquet(self.path(name)).inputFiles()
+        return tuple(sorted(files))
 
-        When the gate still fails after the last attempt the run raises if
-        `fail_on_gate`, else it logs an alert and keeps the published table,
-        as the operators of the blocklist expect. Returns the current
-        blocklist."""
+    def daily_ring_run(self, fail_on_gate: bool = False) -> DataFrame:
+        """The whole day: prepare, detect, publish, gate, export the reports.
+
+        Detection and publication are rerun, up to `max_attempts` attempts
+        in all, when a job fails, and when the gate fails while the stored
+        inputs of detection have changed since the attempt began (detection
+        is deterministic, so rerunning it over the same inputs cannot change
+        the outcome). When the gate still fails the run raises if
+        `fail_on_gate`, else it logs an alert and keeps the published table.
+        Returns the current blocklist."""
         self.prepared
         error: Exception | None = None
         for attempt in range(1, self.config.max_attempts + 1):
-            self.detected
-            self.published
+            inputs = self.detection_inputs()
             try:
+                self.detected
+                self.published
                 self.check_gate()
                 error = None
                 break
             except B.OutputGateError as exc:
                 error = exc
                 log.warning("attempt %d: %s", attempt, exc)
-                if attempt < self.config.max_attempts:
-                    self.reset_detection()
+                if self.detection_inputs() == inputs:
+                    break
+            except Exception as exc:
+                error = exc
+                log.warning("attempt %d failed: %s", attempt, exc)
+                if attempt == self.config.max_attempts:
+                    raise
+            self.reset_detection()
         if error is not None:
-            if fail_on_gate:
+            if fail_on_gate or not isinstance(error, B.OutputGateError):
                 raise error
-            log.error("daily run of %s: output gate failed after %d attempts: %s", self.config.day,
-                      self.config.max_attempts, error)
+            log.error(
+                "daily run of %s: output gate failed: %s", self.config.day, error
+            )
         self.export_reports()
         return self.current_blocklist()
 
