@@ -21,6 +21,7 @@ from ringscope.config import (
     IDENTITY_EVENT_CODE,
     VIP_LEVEL,
 )
+from ringscope.functions.joins import DEFAULT_HOT_WEIGHT, balanced_lookup
 from ringscope.functions.columns import address_prefix, clean, composite_key, day_start, on_or_after_day
 
 MEMBER_FACTS = (
@@ -282,16 +283,15 @@ def prepare_profiles(
 
 
 # P13
-def fanout_features(profiles: DataFrame, fanout: DataFrame) -> DataFrame:
+def fanout_features(profiles: DataFrame, fanout: DataFrame, hot_weight: int = DEFAULT_HOT_WEIGHT) -> DataFrame:
     """Attach the eleven fan-outs, each by a lookup join of the key value to
-    the fan-out table of that key. A NULL key falls back to the device
-    fan-out, then to the phone fan-out, then 0."""
+    the fan-out table of that key; values shared by more than `hot_weight`
+    members are joined by broadcast so they never crowd one task. A NULL key
+    falls back to the device fan-out, then to the phone fan-out, then 0."""
     out = profiles
     for f, k in FANOUT_COLUMNS:
-        table = fanout.where(F.col("key_name") == k).select(
-            F.col("key_value").alias(f"__v_{k}"), F.col("members").alias(f"__f_{k}")
-        )
-        out = out.join(table, F.col(k).cast("string") == F.col(f"__v_{k}"), "left").drop(f"__v_{k}")
+        table = fanout.where(F.col("key_name") == k)
+        out = balanced_lookup(out, k, table, "key_value", "members", f"__f_{k}", "members", hot_weight)
     dev = F.col("__f_device_id")
     phone = F.col("__f_recept_phone")
     fallback = (

@@ -236,3 +236,37 @@ def test_window_start_is_thirty_days_before_run_day():
     from ringscope.config import RunConfig
 
     assert RunConfig().window_start == dt.date(2018, 3, 17)
+
+
+def test_balanced_lookup_equals_plain_join(spark):
+    from ringscope.functions.joins import balanced_lookup
+
+    rows = [(i, "hot" if i % 3 else f"v{i % 7}") for i in range(300)] + [(1000, None), (1001, "missing")]
+    df = spark.createDataFrame(rows, "id bigint, k string")
+    lookup = spark.createDataFrame(
+        [("hot", 200, 200)] + [(f"v{i}", i, i) for i in range(7)], "key_value string, members bigint, w bigint"
+    )
+    plain = df.join(lookup.select(F.col("key_value").alias("__x"), F.col("members").alias("m")), F.col("k") == F.col("__x"), "left")
+    want = rows_of(plain.select("id", "k", "m"))
+    got = rows_of(balanced_lookup(df, "k", lookup, "key_value", "members", "m", "w", hot_weight=50).select("id", "k", "m"))
+    assert got == want
+    assert rows_of(balanced_lookup(df, "k", lookup, "key_value", "members", "m", "w", hot_weight=50, max_broadcast_keys=0).select("id", "k", "m")) == want
+
+
+def test_fanout_features_with_crowded_values(spark):
+    from ringscope.config import COMPOSITE_KEYS
+
+    keys = ["ip", "device_id", "recept_phone", "recept_name", "recept_address_same"] + [k for k, _, _ in COMPOSITE_KEYS]
+    rows = [{"member_id": m, "ip": "shared", "device_id": f"d{m % 4}", "recept_phone": f"p{m}"} for m in range(40)]
+    profiles = spark.createDataFrame(
+        [tuple([r["member_id"]] + [r.get(k) for k in keys]) for r in rows],
+        "member_id bigint, " + ", ".join(f"{k} string" for k in keys),
+    )
+    fanout = spark.createDataFrame(
+        [("ip", "shared", 40)] + [("device_id", f"d{i}", 10) for i in range(4)] + [("recept_phone", f"p{m}", 1) for m in range(40)],
+        "key_name string, key_value string, members bigint",
+    )
+    plain = {r["member_id"]: r for r in P.fanout_features(profiles, fanout).collect()}
+    tiled = {r["member_id"]: r for r in P.fanout_features(profiles, fanout, hot_weight=5).collect()}
+    assert plain == tiled
+    assert tiled[3]["ipmemnum"] == 40 and tiled[3]["devmemnum"] == 10 and tiled[3]["namememnum"] == 10
