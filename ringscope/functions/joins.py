@@ -34,15 +34,19 @@ def balanced_lookup(
     weight: str,
     hot_weight: int = DEFAULT_HOT_WEIGHT,
     max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+    n_hot: int | None = None,
 ) -> DataFrame:
     """Left-join `lookup.value` (as `out`) to `df` on df[key] = lookup[lookup_key].
 
     `lookup` has one row per key; `weight` estimates how many `df` rows a key
-    has. The result equals ``df.join(lookup, key == lookup_key, 'left')``."""
+    has. `n_hot`, when the caller already counted them, is the number of keys
+    weighing more than `hot_weight`. The result equals
+    ``df.join(lookup, key == lookup_key, 'left')``."""
     hot = lookup.where(F.col(weight) > hot_weight).select(
         F.col(lookup_key).alias("__hk"), F.col(value).alias("__hv")
     )
-    n_hot = hot.count()
+    if n_hot is None:
+        n_hot = hot.count()
     if n_hot == 0 or n_hot > max_broadcast_keys:
         table = lookup.select(F.col(lookup_key).alias("__lk"), F.col(value).alias(out))
         return df.join(table, F.col(key) == F.col("__lk"), "left").drop("__lk")

@@ -288,10 +288,16 @@ def fanout_features(profiles: DataFrame, fanout: DataFrame, hot_weight: int = DE
     the fan-out table of that key; values shared by more than `hot_weight`
     members are joined by broadcast so they never crowd one task. A NULL key
     falls back to the device fan-out, then to the phone fan-out, then 0."""
+    crowded = {
+        r["key_name"]: r["n"]
+        for r in fanout.where(F.col("members") > hot_weight).groupBy("key_name").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
     out = profiles
     for f, k in FANOUT_COLUMNS:
         table = fanout.where(F.col("key_name") == k)
-        out = balanced_lookup(out, k, table, "key_value", "members", f"__f_{k}", "members", hot_weight)
+        out = balanced_lookup(
+            out, k, table, "key_value", "members", f"__f_{k}", "members", hot_weight, n_hot=crowded.get(k, 0)
+        )
     dev = F.col("__f_device_id")
     phone = F.col("__f_recept_phone")
     fallback = (
