@@ -3,8 +3,8 @@ blocklist, gate it and export the reports.
 
 A :class:`DailyRun` ties the operators to one source folder, one warehouse
 folder and one run day. Each stage is built once and kept: stage outputs
-that later stages and many reports share are stored as tables (the
-contract of the job) or reliable checkpoints, which cuts lineage and lets a
+that later stages and many reports share are stored as tables (the job's
+outputs) or reliable checkpoints, which cuts lineage and lets a
 lost executor recompute only its own partitions. Every write replaces a
 whole table or exactly one named partition, so rerunning a day, whole or
 after a stop, yields the same tables.
