@@ -240,3 +240,71 @@ ORACLE_SQL: dict[str, str] = {
     "candidate_pair_counts": CANDIDATE_PAIR_COUNTS_SQL,
     "ring_coupon_facts": RING_COUPON_FACTS_SQL,
 }
+
+LEGACY_FACTS = """legacy_facts AS (
+  SELECT DISTINCT r.ring_id, r.ring_size, r.member_id, i.device_id,
+    timezone('UTC', c.acquire_time) AS acquire_time, timezone('UTC', o.sale_time) AS sale_time, o.need_money,
+    o.ticket_money, timezone('UTC', m.register_time) AS register_time
+  FROM rings r
+  JOIN profile_orders o ON o.member_id = r.member_id
+  LEFT JOIN coupons c ON c.member_id = r.member_id
+  LEFT JOIN identity i ON i.member_id = r.member_id
+  LEFT JOIN members m ON m.member_id = r.member_id
+)"""
+
+
+def _legacy(raw_sql: str, raw: str, scaled: str) -> str:
+    return (
+        with_chain(*GRAPH)
+        + f""", {LEGACY_FACTS},
+raw AS ({raw_sql})
+SELECT ring_id, {raw} AS raw_col, CASE WHEN round(max({raw}) OVER () - min({raw}) OVER (), 6) = 0 THEN NULL
+  ELSE ({raw} - min({raw}) OVER ()) / (max({raw}) OVER () - min({raw}) OVER ()) END AS {scaled}
+FROM raw""".replace("raw_col", raw)
+    )
+
+
+def _sod(t: str) -> str:
+    return f"(hour({t}) * 3600 + minute({t}) * 60 + second({t}))"
+
+
+LEGACY_REGISTER_SCORE_SQL = _legacy(
+    f"""SELECT d.ring_id, log10(CAST(d.ring_size AS DOUBLE)) / ((d.devices + s.days) * CASE WHEN s.s = 0 THEN 1 ELSE s.s END)
+      AS raw_register_score
+    FROM (SELECT ring_id, ring_size, count(DISTINCT device_id) AS devices FROM legacy_facts
+          WHERE register_time IS NOT NULL GROUP BY 1, 2) d
+    JOIN (SELECT ring_id, avg(sd) AS s, count(*) AS days FROM (
+            SELECT ring_id, CAST(register_time AS DATE) AS day,
+              CASE WHEN count(DISTINCT member_id) = 1 THEN 9999 ELSE stddev_pop({_sod('register_time')}) END AS sd
+            FROM legacy_facts WHERE register_time IS NOT NULL GROUP BY 1, 2) GROUP BY 1) s ON s.ring_id = d.ring_id""",
+    "raw_register_score",
+    "register_score",
+)
+LEGACY_SPEND_SCORE_SQL = _legacy(
+    """SELECT ring_id, pow(2, avg(a) - avg(b)) AS raw_spend_score FROM (
+      SELECT ring_id, day, avg(mr) AS a, stddev_pop(mr) AS b FROM (
+        SELECT ring_id, CAST(sale_time AS DATE) AS day, member_id,
+          avg(CASE WHEN ticket_money + need_money = 0 THEN NULL
+                   ELSE CAST(need_money AS DOUBLE) / CAST(ticket_money + need_money AS DOUBLE) END) AS mr
+        FROM legacy_facts GROUP BY 1, 2, 3) GROUP BY 1, 2) GROUP BY 1""",
+    "raw_spend_score",
+    "spend_score",
+)
+LEGACY_COUPON_SCORE_SQL = _legacy(
+    f"""SELECT ring_id, (avg(a) + avg(b)) / nullif(avg(g), 0) AS raw_coupon_score FROM (
+      SELECT ring_id, CAST(acquire_time AS DATE) AS day,
+        count(DISTINCT member_id) / nullif(stddev_pop({_sod('acquire_time')}), 0) AS a,
+        count(DISTINCT member_id) / nullif(stddev_pop({_sod('sale_time')}), 0) AS b,
+        CAST(abs(count(DISTINCT acquire_time) - count(DISTINCT member_id)) AS DOUBLE) AS g
+      FROM legacy_facts WHERE acquire_time IS NOT NULL GROUP BY 1, 2) GROUP BY 1""",
+    "raw_coupon_score",
+    "coupon_score",
+)
+
+ORACLE_SQL.update(
+    {
+        "legacy_register_score": LEGACY_REGISTER_SCORE_SQL,
+        "legacy_spend_score": LEGACY_SPEND_SCORE_SQL,
+        "legacy_coupon_score": LEGACY_COUPON_SCORE_SQL,
+    }
+)
