@@ -13,6 +13,10 @@ are one class from the start. Candidates come from a size-aware join:
 * The boundary between small and large is where a row for each pair begins to
   cost more than rows for single shingles and the scan of their lists.
 
+Candidates are first held against sizes and a few parity bits of each set,
+which rule out most pairs that don't link and none that do. Whole sets are
+only compared for the rest.
+
 A list of many classes isn't expanded into all pairs. Each member is compared
 with the list's first, and after that only members that are still in different
 components are compared, so no link between different components is lost.
@@ -58,6 +62,26 @@ def class_id(values: np.ndarray) -> int:
     return int(mix(mix(values).sum(keepdims=True) + np.uint64(len(values))).view(np.int64)[0])
 
 
+def parity_bits(values: np.ndarray) -> bytes:
+    """For each of two to four times as many slots as the set has hashes, the
+    parity of those that fall into it. Two sets differ in at least as many
+    hashes as their bits differ in."""
+    slots = max(64, 1 << (2 * len(values) - 1).bit_length())
+    counts = np.bincount((values & np.uint64(slots - 1)).astype(np.int64), minlength=slots)
+    return np.packbits((counts & 1).astype(bool), bitorder="little").tobytes()
+
+
+def may_link(left: bytes, right: bytes, sizes: int, percent: int = PERCENT) -> bool:
+    """False only if sets with these bits, of together `sizes` hashes, can't link."""
+    x, y = np.frombuffer(left, np.uint8), np.frombuffer(right, np.uint8)
+    while len(x) != len(y):  # halving the slots adds up their parities
+        if len(x) > len(y):
+            x = x[: len(x) // 2] ^ x[len(x) // 2 :]
+        else:
+            y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum()) <= sizes - 2 * -(-sizes * percent // (100 + percent))
+
+
 def least_overlap(size: int, percent: int = PERCENT) -> int:
     """Shingles that a set of this size shares with any set it links to."""
     return -(-size * percent // 100)
@@ -91,25 +115,26 @@ def _slots(values: np.ndarray) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, n_shingles, class) of all documents, and rows (lane,
+    """Rows (doc_id, n_shingles, class, bits) of all documents, and rows (lane,
     counts) with how many sets each shingle counter has met."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
-        names = ["doc_id", "n_shingles", "class", "lane", "counts"]
+        names = ["doc_id", "n_shingles", "class", "bits", "lane", "counts"]
         for batch in batches:
             sizes, classes, pending = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64), []
+            bits: list[bytes | None] = [None] * len(batch)
             for row, values in text_sets(batch):
-                sizes[row], classes[row] = len(values), class_id(values)
+                sizes[row], classes[row], bits[row] = len(values), class_id(values), parity_bits(values)
                 pending.append(values)
             total += np.bincount(_slots(np.concatenate([np.zeros(0, np.uint64), *pending])), minlength=COUNTERS)
             none = pa.nulls(len(batch))
-            yield pa.record_batch([batch.column(0), pa.array(sizes), pa.array(classes), none.cast(pa.int32()), none.cast(pa.binary())], names=names)
+            yield pa.record_batch([batch.column(0), pa.array(sizes), pa.array(classes), pa.array(bits, pa.binary()), none.cast(pa.int32()), none.cast(pa.binary())], names=names)
         lanes = list(_lanes(total))
         none = pa.nulls(len(lanes), pa.int64())
-        yield pa.record_batch([none, none, none, pa.array([x[0] for x in lanes], pa.int32()), pa.array([x[1] for x in lanes], pa.binary())], names=names)
+        yield pa.record_batch([none, none, none, pa.nulls(len(lanes), pa.binary()), pa.array([x[0] for x in lanes], pa.int32()), pa.array([x[1] for x in lanes], pa.binary())], names=names)
 
-    return docs.mapInArrow(describe, "doc_id long, n_shingles long, class long, lane int, counts binary")
+    return docs.mapInArrow(describe, "doc_id long, n_shingles long, class long, bits binary, lane int, counts binary")
 
 
 def subset_boundary(counters: np.ndarray, percent: int = PERCENT) -> int:
@@ -254,6 +279,21 @@ def candidate_sets(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     return found.join(candidates, "class", "semi").dropDuplicates(["class"])
 
 
+def possible(pairs: DataFrame, classes: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The pairs (a, b) that sizes and parity bits, from rows (class,
+    n_shingles, bits), don't rule out. No pair that links is lost."""
+    side = lambda key, n, bits: classes.select(F.col("class").alias(key), F.col("n_shingles").alias(n), F.col("bits").alias(bits))
+    both = pairs.join(side("a", "n", "left"), "a").join(side("b", "m", "right"), "b")
+    both = both.where(F.least("n", "m") * 100 >= F.greatest("n", "m") * percent).select("a", "b", "left", "right", (F.col("n") + F.col("m")).alias("sizes"))
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)), strict=True)
+            yield batch.select(["a", "b"]).filter(pa.array([may_link(*row, percent) for row in rows], pa.bool_()))
+
+    return both.mapInArrow(check, "a long, b long")
+
+
 def linked(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
     left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("left"))
@@ -274,6 +314,15 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFra
     return both.mapInArrow(check, "a long, b long")
 
 
+def _classes_in(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
+
+
+def _members_of(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """One of `rows` for each class in `pairs`."""
+    return rows.join(_classes_in(pairs), "class", "semi").select("class", "n_shingles", "bits").dropDuplicates(["class"])
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of `docs`.
 
@@ -284,7 +333,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = write_shared(describe_sets(docs), "jaccard-sets")
-    rows = described.where("lane is null").select("doc_id", "n_shingles", "class")
+    rows = described.where("lane is null").select("doc_id", "n_shingles", "class", "bits")
     counters = sum_counters(described.where("lane is not null").select("lane", "counts"))
     scanned = write_shared(scan_lists(list_rows(docs, counters, percent)), "jaccard-lists")
 
@@ -292,9 +341,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     heads = members.groupBy("list").agg(F.min("class").alias("head"), F.count(F.lit(1)).alias("rows"))
     stars = lookup(members, "list", heads, "rows").where("class != head").select(F.col("head").alias("a"), F.col("class").alias("b"))
     pairs = write_shared(scanned.where("list is null").select("a", "b").unionByName(stars).distinct(), "jaccard-pairs")
-    candidates = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-    sets = write_shared(candidate_sets(docs, candidates), "jaccard-candidates")
-    links = write_shared(linked(pairs, sets, percent), "jaccard-links")
+    near = write_shared(possible(pairs, _members_of(pairs, rows), percent), "jaccard-pairs")
+    links = write_shared(linked(near, write_shared(candidate_sets(docs, _classes_in(near)), "jaccard-candidates"), percent), "jaccard-links")
 
     # Members of long lists that are still apart are compared with each other:
     # those outside a list's largest component with all others.
@@ -307,7 +355,10 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     others = open_.select("list", F.col("class").alias("y"), F.col("group").alias("y_group"))
     rest = apart.join(others, "list").where("x_group != y_group and (y_group = main or x < y)")
     rest = rest.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().join(pairs, ["a", "b"], "anti")
-    links = links.unionByName(write_shared(linked(rest, sets, percent), "jaccard-links"))
+    rest = write_shared(rest, "jaccard-pairs")
+    rest = write_shared(possible(rest, _members_of(rest, rows), percent), "jaccard-pairs")
+    if not rest.isEmpty():
+        links = links.unionByName(write_shared(linked(rest, candidate_sets(docs, _classes_in(rest)), percent), "jaccard-links"))
     groups = connected_components(links, "a", "b").select(F.col("member_id").alias("class"), F.col("component").alias("group"))
 
     full = rows.where("n_shingles > 0")
