@@ -17,9 +17,10 @@ Candidates are first held against sizes and a few parity bits of each set,
 which rule out most pairs that don't link and none that do. Whole sets are
 only compared for the rest.
 
-A list of many classes isn't expanded into all pairs. Each member is compared
-with the list's first, and after that only members that are still in different
-components are compared, so no link between different components is lost.
+Lists aren't expanded into all their pairs. Each class is first compared with
+a few heads of its longest list, which joins most of what belongs together.
+After that, members of a list are compared only if they are still in different
+components, so no link between different components is lost.
 """
 
 from __future__ import annotations
@@ -38,12 +39,14 @@ from ringscope.operators.graph import connected_components
 
 PERCENT = 75
 # Counters that all shingles share; their size doesn't depend on the input.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 21
 LANE = 1 << 14
 # Cost of writing and sorting one row, in steps of a list's scan.
 ROW_COST = 50
-# Classes of a list up to which all its pairs are listed at once.
-SHORT_LIST = 8
+# Heads of a list, and rounds in which classes meet new heads.
+HEADS = 8
+ROUNDS = 2
+# Members beyond which a list is known to be long from the counters.
 LONG = 1 << 16
 
 
@@ -92,22 +95,22 @@ def sum_counters(rows: DataFrame) -> np.ndarray:
     steps so that no task reads the lanes of all tasks."""
 
     def add(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        total = np.zeros(LANE, np.int64)
+        total = np.zeros(LANE, np.int32)
         for counts in rows["counts"]:
-            total += np.frombuffer(counts, np.int64)
+            total += np.frombuffer(counts, np.int32)
         return pd.DataFrame({"lane": [key[0]], "counts": [total.tobytes()]})
 
     some = rows.groupBy("lane", F.pmod(F.xxhash64("counts"), F.lit(256)).alias("part")).applyInPandas(add, "lane int, counts binary")
-    out = np.zeros((COUNTERS // LANE, LANE), np.int64)
+    out = np.zeros((COUNTERS // LANE, LANE), np.int32)
     for row in some.groupBy("lane").applyInPandas(add, "lane int, counts binary").collect():
-        out[row["lane"]] = np.frombuffer(row["counts"], np.int64)
+        out[row["lane"]] = np.frombuffer(row["counts"], np.int32)
     return out.reshape(-1)
 
 
 def _lanes(counts: np.ndarray) -> Iterator[tuple[int, bytes]]:
     for lane, part in enumerate(counts.reshape(-1, LANE)):
         if part.any():
-            yield lane, part.tobytes()
+            yield lane, part.astype(np.int32).tobytes()
 
 
 def _slots(values: np.ndarray) -> np.ndarray:
@@ -153,7 +156,7 @@ def subset_boundary(counters: np.ndarray, percent: int = PERCENT) -> int:
 
 
 def list_rows(docs: DataFrame, counters: np.ndarray, percent: int = PERCENT) -> DataFrame:
-    """(list, class, common, place): the lists each class is in. common marks
+    """(list, class, size, common, place): the lists each class is in. common marks
     lists known to be long; their rows are spread by class and not by list."""
     shipped = docs.sparkSession.sparkContext.broadcast(counters)
     boundary = subset_boundary(counters, percent)
@@ -162,7 +165,7 @@ def list_rows(docs: DataFrame, counters: np.ndarray, percent: int = PERCENT) ->
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met = shipped.value
         for batch in batches:
-            lists, classes, common, seen = [], [], [], set()
+            lists, classes, sizes, common, seen = [], [], [], [], set()
             for _, values in text_sets(batch):
                 size = len(values)
                 if size < 3 or (own := class_id(values)) in seen:
@@ -176,6 +179,7 @@ def list_rows(docs: DataFrame, counters: np.ndarray, percent: int = PERCENT) ->
                     lists.append(mix(values[first] + np.uint64(1)))
                     common.append(counts[first] > usual + LONG)
                     classes.append(np.full(single, own))
+                    sizes.append(np.full(single, size, np.int32))
                 if size <= boundary:
                     first = values[order[: single + 1]]
                     a, b = np.triu_indices(len(first), 1)
@@ -184,68 +188,71 @@ def list_rows(docs: DataFrame, counters: np.ndarray, percent: int = PERCENT) ->
                     lists.append(mix(mix(low) * np.uint64(3) + high))
                     common.append(np.zeros(len(a), bool))
                     classes.append(np.full(len(a), own))
+                    sizes.append(np.full(len(a), size, np.int32))
             if lists:
-                columns = [np.concatenate(x) for x in (lists, classes, common)]
-                lists, classes = columns[0].view(np.int64), columns[1].astype(np.int64)
-                place = np.where(columns[2], classes, lists)
-                yield pa.record_batch([pa.array(lists), pa.array(classes), pa.array(columns[2]), pa.array(place)], names=["list", "class", "common", "place"])
+                lists, classes, sizes, common = (np.concatenate(x) for x in (lists, classes, sizes, common))
+                lists, classes = lists.view(np.int64), classes.astype(np.int64)
+                columns = (lists, classes, sizes, common, np.where(common, classes, lists))
+                yield pa.record_batch([pa.array(c) for c in columns], names=["list", "class", "size", "common", "place"])
 
-    return docs.select("text").mapInArrow(emit, "list long, class long, common boolean, place long")
+    return docs.select("text").mapInArrow(emit, "list long, class long, size int, common boolean, place long")
 
 
-def scan_lists(rows: DataFrame) -> DataFrame:
-    """All pairs (a < b) of classes in short lists, and rows (list, a) of the
-    members of long ones. Lists pass by in order and are never held whole."""
+def shared_lists(rows: DataFrame) -> DataFrame:
+    """(list, class, size) of lists that more than one class is in, from rows
+    of `list_rows`. Lists pass by in order and are never held whole."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))
-        open_long = None  # a long list of which a part has been passed on
-
-        def pairs(lists, classes, common, last: bool):
-            nonlocal open_long
-            fresh = np.ones(len(lists), bool)
-            fresh[1:] = (lists[1:] != lists[:-1]) | (classes[1:] != classes[:-1])
-            lists, classes, common = lists[fresh], classes[fresh], common[fresh]
-            begins = np.flatnonzero(np.concatenate([[True], lists[1:] != lists[:-1]])) if len(lists) else np.zeros(0, np.int64)
-            sizes = np.diff(np.append(begins, len(lists)))
-            size = np.repeat(sizes, sizes)
-            long = common | (size > SHORT_LIST)
-            if open_long is not None:
-                long |= lists == open_long
-            keep = len(lists)
-            if not last and len(lists):
-                if long[-1]:
-                    open_long = lists[-1]
-                else:
-                    keep = begins[-1]
-            found = []
-            short = ~long
-            short[keep:] = False
-            for step in range(1, SHORT_LIST):
-                same = np.flatnonzero(short[:-step] & (lists[step:] == lists[:-step])) if len(lists) > step else np.zeros(0, np.int64)
-                found.append(np.stack([classes[same], classes[same + step]], axis=1))
-            found = np.unique(np.concatenate(found), axis=0)
-            members = long.copy()
-            members[keep:] = False
-            n = int(members.sum())
-            batch = pa.record_batch(
-                [
-                    pa.array(np.concatenate([np.zeros(len(found), np.int64), lists[members]]), mask=np.arange(len(found) + n) < len(found)),
-                    pa.array(np.concatenate([found[:, 0], classes[members]])),
-                    pa.array(np.concatenate([found[:, 1], np.zeros(n, np.int64)]), mask=np.arange(len(found) + n) >= len(found)),
-                ],
-                names=["list", "a", "b"],
-            )
-            return batch, (lists[keep:], classes[keep:], common[keep:])
-
+        last = None  # the row that waits to see whether its list goes on, and its list's state
         for batch in batches:
             columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-            out, held = pairs(*(np.concatenate([h, c]) for h, c in zip(held, columns, strict=True)), last=False)
-            yield out
-        yield pairs(*held, last=True)[0]
-
-    ordered = rows.repartition("place").select("list", "class", "common").sortWithinPartitions("list", "class")
-    return ordered.mapInArrow(scan, "list long, a long, b long")
+            if last is not None:
+                columns = [np.concatenate([x[0], c]) for x, c in zip(zip(last), columns, strict=True)]
+            lists, classes, _, common = columns
+            if not len(lists):
+                continue
+            again = np.zeros(len(lists), bool)
+            again[1:] = (lists[1:] == lists[:-1]) & (classes[1:] == classes[:-1])
+            columns = [c[~again] for c in columns]
+            lists, common = columns[0], columns[3]
+            shared = common.copy()
+            shared[1:] |= lists[1:] == lists[:-1]
+            shared[:-1] |= lists[1:] == lists[:-1]
+            # The last row waits; it is marked if its list is already known to be shared.
+            last = [c[-1:] for c in columns[:3]] + [shared[-1:]]
+            shared[-1] = False
+            yield pa.record_batch([pa.array(c[shared]) for c in columns[:3]], names=["list", "class", "size"])
+        if last is not None and last[3][0]:
+            yield pa.record_batch([pa.array(c) for c in last[:3]], names=["list", "class", "size"])
+
+    ordered = rows.repartition("place").select("list", "class", "size", "common").sortWithinPartitions("list", "class")
+    return ordered.mapInArrow(scan, "list long, class long, size int")
+
+
+def pairs_with_heads(members: DataFrame, turn: int) -> DataFrame:
+    """(a, b): each class of rows (list, class, group) with those heads of its
+    longest list that are in other groups. Every turn has other heads."""
+    heads = [F.min(F.struct(F.xxhash64("class", F.lit(turn * HEADS + i)), "class", "group")) for i in range(HEADS)]
+    lists = members.groupBy("list").agg(F.array(*heads).alias("heads"), F.count(F.lit(1)).alias("rows"))
+    sizes = lookup(members, "list", lists.select("list", "rows", F.col("rows").alias("length")), "rows")
+    longest = sizes.groupBy("class", "group").agg(F.max(F.struct("length", "list"))["list"].alias("list"), F.count(F.lit(1)).alias("lists"))
+    used = lists.join(longest.select("list").distinct(), "list", "semi")
+    met = lookup(longest, "list", used, "rows").select("class", "group", F.explode("heads").alias("head")).where("group != head.group")
+    return met.select(F.least("class", "head.class").alias("a"), F.greatest("class", "head.class").alias("b")).distinct()
+
+
+def pairs_still_apart(members: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """(a, b): all pairs of classes that share a list, are in different groups
+    and of sizes that can link: what lies outside a list's largest group is
+    compared with all else in the list."""
+    parts = members.groupBy("list", "group").agg(F.count(F.lit(1)).alias("n"))
+    mixed = parts.groupBy("list").agg(F.max(F.struct("n", "group"))["group"].alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    open_ = members.join(mixed.select("list", "main"), "list")
+    apart = open_.where("group != main").select("list", "main", F.col("class").alias("x"), F.col("group").alias("x_group"), F.col("size").alias("x_size"))
+    others = open_.select("list", F.col("class").alias("y"), F.col("group").alias("y_group"), F.col("size").alias("y_size"))
+    sizes = f"least(x_size, y_size) * 100L >= greatest(x_size, y_size) * {percent}L"
+    found = apart.join(others, "list").where(f"x_group != y_group and (y_group = main or x < y) and {sizes}")
+    return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
 def candidate_sets(docs: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -255,7 +262,7 @@ def candidate_sets(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     other documents apart before anything is shuffled; a join does the rest."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
+        total = np.zeros(COUNTERS, np.int32)
         for batch in batches:
             total[_slots(batch.column(0).to_numpy().view(np.uint64))] = 1
         lanes = list(_lanes(total))
@@ -335,31 +342,20 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     described = write_shared(describe_sets(docs), "jaccard-sets")
     rows = described.where("lane is null").select("doc_id", "n_shingles", "class", "bits")
     counters = sum_counters(described.where("lane is not null").select("lane", "counts"))
-    scanned = write_shared(scan_lists(list_rows(docs, counters, percent)), "jaccard-lists")
-
-    members = scanned.where("list is not null").select("list", F.col("a").alias("class"))
-    heads = members.groupBy("list").agg(F.min("class").alias("head"), F.count(F.lit(1)).alias("rows"))
-    stars = lookup(members, "list", heads, "rows").where("class != head").select(F.col("head").alias("a"), F.col("class").alias("b"))
-    pairs = write_shared(scanned.where("list is null").select("a", "b").unionByName(stars).distinct(), "jaccard-pairs")
-    near = write_shared(possible(pairs, _members_of(pairs, rows), percent), "jaccard-pairs")
-    links = write_shared(linked(near, write_shared(candidate_sets(docs, _classes_in(near)), "jaccard-candidates"), percent), "jaccard-links")
-
-    # Members of long lists that are still apart are compared with each other:
-    # those outside a list's largest component with all others.
-    groups = connected_components(links, "a", "b").select(F.col("member_id").alias("class"), F.col("component").alias("group"))
-    grouped = members.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
-    parts = grouped.groupBy("list", "group").agg(F.count(F.lit(1)).alias("n"))
-    largest = parts.groupBy("list").agg(F.max(F.struct("n", "group")).alias("most"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    open_ = grouped.join(largest.select("list", F.col("most.group").alias("main")), "list")
-    apart = open_.where("group != main").select("list", F.col("class").alias("x"), F.col("group").alias("x_group"), "main")
-    others = open_.select("list", F.col("class").alias("y"), F.col("group").alias("y_group"))
-    rest = apart.join(others, "list").where("x_group != y_group and (y_group = main or x < y)")
-    rest = rest.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().join(pairs, ["a", "b"], "anti")
-    rest = write_shared(rest, "jaccard-pairs")
-    rest = write_shared(possible(rest, _members_of(rest, rows), percent), "jaccard-pairs")
-    if not rest.isEmpty():
-        links = links.unionByName(write_shared(linked(rest, candidate_sets(docs, _classes_in(rest)), percent), "jaccard-links"))
-    groups = connected_components(links, "a", "b").select(F.col("member_id").alias("class"), F.col("component").alias("group"))
+    members = write_shared(shared_lists(list_rows(docs, counters, percent)), "jaccard-lists")
+
+    links, groups = None, members.select("class").distinct().withColumn("group", F.col("class"))
+    for turn in range(ROUNDS + 1):
+        grouped = members.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
+        pairs = pairs_with_heads(grouped, turn) if turn < ROUNDS else pairs_still_apart(grouped, percent)
+        pairs = write_shared(pairs, "jaccard-pairs")
+        near = write_shared(possible(pairs, _members_of(pairs, rows), percent), "jaccard-pairs")
+        if near.isEmpty() and links is not None:
+            continue
+        sets = write_shared(candidate_sets(docs, _classes_in(near)), "jaccard-candidates")
+        found = write_shared(linked(near, sets, percent), "jaccard-links")
+        links = found if links is None else links.unionByName(found)
+        groups = connected_components(links, "a", "b").select(F.col("member_id").alias("class"), F.col("component").alias("group"))
 
     full = rows.where("n_shingles > 0")
     classes = full.groupBy("class").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("rows")).join(groups, "class", "left")

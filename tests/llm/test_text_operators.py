@@ -75,8 +75,8 @@ def test_near_duplicates_equal_brute_force(docs):
     assert got == want
 
 
-def test_near_duplicates_compare_members_of_long_lists(docs, monkeypatch):
-    monkeypatch.setattr(jaccard, "SHORT_LIST", 2)
+def test_near_duplicates_without_heads_are_the_same(docs, monkeypatch):
+    monkeypatch.setattr(jaccard, "ROUNDS", 0)
     test_near_duplicates_equal_brute_force(docs)
 
 
