@@ -44,7 +44,7 @@ LANE = 1 << 14
 # Cost of writing and sorting one row, in steps of a list's scan.
 ROW_COST = 50
 # Heads of a list, and rounds in which classes meet new heads.
-HEADS = 8
+HEADS = 3
 ROUNDS = 2
 # Members beyond which a list is known to be long from the counters.
 LONG = 1 << 16
@@ -199,8 +199,9 @@ def list_rows(docs: DataFrame, counters: np.ndarray, percent: int = PERCENT) ->
 
 
 def shared_lists(rows: DataFrame) -> DataFrame:
-    """(list, class, size) of lists that more than one class is in, from rows
-    of `list_rows`. Lists pass by in order and are never held whole."""
+    """(list, class, size, met) of lists that more than one class is in, from
+    rows of `list_rows`. Lists pass by in order and are never held whole; met is
+    how many of a list's members passed together, a rough measure of its length."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None  # the row that waits to see whether its list goes on, and its list's state
@@ -218,24 +219,26 @@ def shared_lists(rows: DataFrame) -> DataFrame:
             shared = common.copy()
             shared[1:] |= lists[1:] == lists[:-1]
             shared[:-1] |= lists[1:] == lists[:-1]
+            begins = np.flatnonzero(np.append(True, lists[1:] != lists[:-1]))
+            runs = np.diff(np.append(begins, len(lists)))
+            met = np.repeat(runs, runs).astype(np.int32)
             # The last row waits; it is marked if its list is already known to be shared.
             last = [c[-1:] for c in columns[:3]] + [shared[-1:]]
             shared[-1] = False
-            yield pa.record_batch([pa.array(c[shared]) for c in columns[:3]], names=["list", "class", "size"])
+            yield pa.record_batch([pa.array(c[shared]) for c in (*columns[:3], met)], names=["list", "class", "size", "met"])
         if last is not None and last[3][0]:
-            yield pa.record_batch([pa.array(c) for c in last[:3]], names=["list", "class", "size"])
+            yield pa.record_batch([pa.array(c) for c in (*last[:3], np.array([2], np.int32))], names=["list", "class", "size", "met"])
 
     ordered = rows.repartition("place").select("list", "class", "size", "common").sortWithinPartitions("list", "class")
-    return ordered.mapInArrow(scan, "list long, class long, size int")
+    return ordered.mapInArrow(scan, "list long, class long, size int, met int")
 
 
 def pairs_with_heads(members: DataFrame, turn: int) -> DataFrame:
-    """(a, b): each class of rows (list, class, group) with those heads of its
+    """(a, b): each class of rows (list, class, met, group) with those heads of its
     longest list that are in other groups. Every turn has other heads."""
     heads = [F.min(F.struct(F.xxhash64("class", F.lit(turn * HEADS + i)), "class", "group")) for i in range(HEADS)]
     lists = members.groupBy("list").agg(F.array(*heads).alias("heads"), F.count(F.lit(1)).alias("rows"))
-    sizes = lookup(members, "list", lists.select("list", "rows", F.col("rows").alias("length")), "rows")
-    longest = sizes.groupBy("class", "group").agg(F.max(F.struct("length", "list"))["list"].alias("list"), F.count(F.lit(1)).alias("lists"))
+    longest = members.groupBy("class", "group").agg(F.max(F.struct("met", "list"))["list"].alias("list"))
     used = lists.join(longest.select("list").distinct(), "list", "semi")
     met = lookup(longest, "list", used, "rows").select("class", "group", F.explode("heads").alias("head")).where("group != head.group")
     return met.select(F.least("class", "head.class").alias("a"), F.greatest("class", "head.class").alias("b")).distinct()
@@ -344,9 +347,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     counters = sum_counters(described.where("lane is not null").select("lane", "counts"))
     members = write_shared(shared_lists(list_rows(docs, counters, percent)), "jaccard-lists")
 
-    links, groups = None, members.select("class").distinct().withColumn("group", F.col("class"))
+    links, groups = None, members.select("class", F.col("class").alias("group")).limit(0)
     for turn in range(ROUNDS + 1):
-        grouped = members.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
+        grouped = members.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class")) if links is not None else members.withColumn("group", F.col("class"))
         pairs = pairs_with_heads(grouped, turn) if turn < ROUNDS else pairs_still_apart(grouped, percent)
         pairs = write_shared(pairs, "jaccard-pairs")
         near = write_shared(possible(pairs, _members_of(pairs, rows), percent), "jaccard-pairs")
