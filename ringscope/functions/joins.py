@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 # Keys weighing more than this many rows are joined by broadcast.
 DEFAULT_HOT_WEIGHT = 100_000
-# Largest crowded-key table broadcast; beyond it plain shuffled joins are used.
+# Most keys broadcast. If more weigh that much, only the heaviest count as
+# crowded; any other then has at most this part of all rows.
 MAX_BROADCAST_KEYS = 200_000
 # Tasks that the rows of crowded keys are scattered over in the shuffled join.
 SCATTER = 1024
@@ -42,12 +43,20 @@ def balanced_lookup(
     has. `n_hot`, when the caller already counted them, is the number of keys
     weighing more than `hot_weight`. The result equals
     ``df.join(lookup, key == lookup_key, 'left')``."""
-    hot = lookup.where(F.col(weight) > hot_weight).select(
-        F.col(lookup_key).alias("__hk"), F.col(value).alias("__hv")
-    )
+
+    def hot_keys() -> DataFrame:
+        return lookup.where(F.col(weight) > hot_weight).select(
+            F.col(lookup_key).alias("__hk"), F.col(value).alias("__hv")
+        )
+
+    hot = hot_keys()
     if n_hot is None:
         n_hot = hot.count()
-    if n_hot == 0 or n_hot > max_broadcast_keys:
+    if n_hot > max_broadcast_keys:
+        total = lookup.agg(F.sum(weight)).first()[0]
+        hot_weight = max(hot_weight, total // max(1, max_broadcast_keys))
+        hot = hot_keys()
+    if n_hot == 0:
         table = lookup.select(F.col(lookup_key).alias("__lk"), F.col(value).alias(out))
         return df.join(table, F.col(key) == F.col("__lk"), "left").drop("__lk")
     cold = lookup.where(~(F.col(weight) > hot_weight)).select(

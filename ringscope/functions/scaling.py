@@ -36,12 +36,13 @@ def minmax_scale(
     columns: Sequence[str],
     constant: float | None = 0.5,
     suffix: str = "",
-    range_places: int = 6,
+    range_places: int | None = 6,
 ) -> DataFrame:
     """Rescale each column to [0, 1] by (x - min) / (max - min).
 
     When the range, rounded to `range_places` decimals, is 0 the result is
-    `constant` (0.5, or None for NULL). A NULL input stays NULL.
+    `constant` (0.5, or None for NULL). With `range_places` None only a range
+    that rounding errors explain counts as 0. A NULL input stays NULL.
     """
     names = {c: (f"__min_{i}", f"__max_{i}") for i, c in enumerate(columns)}
     aggs = []
@@ -50,7 +51,8 @@ def minmax_scale(
     out = _with_stats(df, aggs)
     for c, (lo, hi) in names.items():
         span = F.col(hi) - F.col(lo)
-        flat = F.round(span, range_places) == 0
+        noise = F.greatest(F.abs(F.col(hi)), F.abs(F.col(lo))) * 1e-12
+        flat = span <= noise if range_places is None else F.round(span, range_places) == 0
         scaled = F.try_divide(F.col(c) - F.col(lo), span)
         value = F.when(F.col(c).isNull(), F.lit(None).cast("double"))
         value = value.when(flat, F.lit(constant).cast("double")).otherwise(scaled)

@@ -149,6 +149,8 @@ def pagerank(
         ranks = new
         if delta is None or delta <= tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
     total = ranks.agg(F.sum("rank").alias("t"))
     return ranks.crossJoin(F.broadcast(total)).select(
         "member_id", (F.col("rank") * F.lit(float(n)) / F.col("t")).alias("pagerank")

@@ -63,7 +63,7 @@ def ring_coupon_facts(
 
 
 def _scaled(raw: DataFrame, raw_col: str, out: str) -> DataFrame:
-    scaled = minmax_scale(raw.withColumn(out, F.col(raw_col)), [out], constant=None)
+    scaled = minmax_scale(raw.withColumn(out, F.col(raw_col)), [out], constant=None, range_places=None)
     return scaled.select("ring_id", raw_col, out)
 
 
@@ -141,7 +141,7 @@ def legacy_ring_scores(register: DataFrame, spend: DataFrame, coupon: DataFrame)
         "ring_id", "register_score", "spend_score", "coupon_score"
     )
     raw = F.lit(0.2) * F.col("register_score") + F.lit(0.3) * F.col("coupon_score") + F.lit(0.5) * F.col("spend_score")
-    return minmax_scale(parts.withColumn("score", raw), ["score"], constant=None)
+    return minmax_scale(parts.withColumn("score", raw), ["score"], constant=None, range_places=None)
 
 
 def legacy_ring_member_rows(scores: DataFrame, rings: DataFrame, base: DataFrame, members: DataFrame) -> DataFrame:
@@ -218,5 +218,5 @@ def phone_area_score(rings: DataFrame, orders: DataFrame, members: DataFrame) ->
         "raw_area_score",
         F.log2(F.lit(2.0) + F.col("recipient_areas")) / F.log2(F.lit(2.0) + F.col("registered_areas")),
     )
-    scaled = minmax_scale(raw.withColumn("area_score", F.col("raw_area_score")), ["area_score"], constant=None)
+    scaled = minmax_scale(raw.withColumn("area_score", F.col("raw_area_score")), ["area_score"], constant=None, range_places=None)
     return scaled.select("ring_id", "recipient_areas", "registered_areas", "raw_area_score", "area_score")

@@ -258,7 +258,7 @@ def _legacy(raw_sql: str, raw: str, scaled: str) -> str:
         with_chain(*GRAPH)
         + f""", {LEGACY_FACTS},
 raw AS ({raw_sql})
-SELECT ring_id, {raw} AS raw_col, CASE WHEN round(max({raw}) OVER () - min({raw}) OVER (), 6) = 0 THEN NULL
+SELECT ring_id, {raw} AS raw_col, CASE WHEN max({raw}) OVER () - min({raw}) OVER () <= 1e-12 * max(abs({raw})) OVER () THEN NULL
   ELSE ({raw} - min({raw}) OVER ()) / (max({raw}) OVER () - min({raw}) OVER ()) END AS {scaled}
 FROM raw""".replace("raw_col", raw)
     )

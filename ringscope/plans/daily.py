@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import replace
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,11 +77,17 @@ class DailyRun:
         self.warehouse = warehouse or dataset_warehouse(spark, source_dir)
         self.config = config
         self.src = Sources(spark, source_dir)
+        self.build = uuid.uuid4().hex
         self._rings: dict[RingRule, DataFrame] = {}
 
     def path(self, *parts: str) -> str:
         return join_path(self.warehouse, *parts)
 
+    def prepared_path(self, name: str) -> str:
+        """Each run keeps its prepared tables in a folder of its own, so that
+        later runs, of this day or another, don't replace what it still reads."""
+        return self.path("prepared", f"{self.config.day.isoformat()}-{self.build}", name)
+
     @property
     def day_spec(self) -> list[tuple[str, object]]:
         d = self.config.day
@@ -119,19 +126,19 @@ class DailyRun:
         """Feature preparation job: replaces the base, fan-out, profiles,
         profile orders, population and member allowlist tables."""
         s = self.src
-        base = replace_table(P.member_base(s.shop_orders, self.identity, s.members), self.path("base"))
-        fanout = replace_table(P.key_fanout(base), self.path("key_fanout"))
+        base = replace_table(P.member_base(s.shop_orders, self.identity, s.members), self.prepared_path("base"))
+        fanout = replace_table(P.key_fanout(base), self.prepared_path("key_fanout"))
         profiles = replace_table(
             P.prepare_profiles(s.shop_orders, base, self.coupons_by_member, fanout, self.config.window_start),
-            self.path("profiles"),
+            self.prepared_path("profiles"),
         )
-        orders = replace_table(P.profile_orders(s.shop_orders, profiles), self.path("profile_orders"))
+        orders = replace_table(P.profile_orders(s.shop_orders, profiles), self.prepared_path("profile_orders"))
         population = replace_table(
             P.member_population(s.members, s.shop_orders, self.config.population_cut_year),
-            self.path("member_population"),
+            self.prepared_path("member_population"),
         )
         allowlist = replace_table(
-            P.member_allowlist(s.phone_allowlist, s.shop_orders, s.members), self.path("member_allowlist")
+            P.member_allowlist(s.phone_allowlist, s.shop_orders, s.members), self.prepared_path("member_allowlist")
         )
         return {
             "base": base,
@@ -253,10 +260,16 @@ class DailyRun:
             F.lit(self.config.category).alias("category"),
         )
 
-    def category_scores(self) -> DataFrame:
-        """Score rows of every run of this category."""
+    def own_scores(self) -> DataFrame:
+        """Score rows of this run."""
+        self.detected
+        return self.run_scores()
+
+    def scores_so_far(self) -> DataFrame:
+        """Score rows of this category's runs up to the run day."""
         self.detected
-        return self.all_scores().where(F.col("category") == self.config.category)
+        run_day = F.make_date("year", "month", "day")
+        return self.all_scores().where((F.col("category") == self.config.category) & (run_day <= F.lit(self.config.day)))
 
     # ------------------------------------------------------------------
     # Legacy scoring
@@ -300,7 +313,7 @@ class DailyRun:
 
     @cached_property
     def suspects(self) -> DataFrame:
-        return B.suspect_levels(self.category_scores(), self.src.shop_orders, self.src.members)
+        return B.suspect_levels(self.own_scores(), self.src.shop_orders, self.src.members)
 
     @cached_property
     def allowed_suspects(self) -> DataFrame:
@@ -361,7 +374,7 @@ class DailyRun:
         return B.intercepted_orders(self.src.abnormal_orders, self.line_details, self.published, self.config.report_day)
 
     def monthly_stats(self) -> DataFrame:
-        return B.monthly_stats(self.category_scores(), self.population)
+        return B.monthly_stats(self.scores_so_far(), self.population)
 
     def export_reports(self) -> DataFrame:
         """Write the three daily reports as tab-separated text folders and
@@ -410,7 +423,7 @@ class DailyRun:
         files, which are renamed whenever a table is rewritten."""
         files = []
         for name in ("profiles", "profile_orders"):
-            files += self.spark.read.parquet(self.path(name)).inputFiles()
+            files += self.spark.read.parquet(self.prepared_path(name)).inputFiles()
         return tuple(sorted(files))
 
     def daily_ring_run(self, fail_on_gate: bool = False) -> DataFrame:

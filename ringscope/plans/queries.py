@@ -395,16 +395,20 @@ def daily_ring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.published
 
 
-def append_exemption(spark: SparkSession, data_dir: str, new_rows: list[dict] | None = None) -> DataFrame:
-    """Append hand-written exemption rows to the history's exemption
-    partition of the run day; returns all exemption rows."""
+def append_exemption(
+    spark: SparkSession, data_dir: str, new_rows: list[dict] | None = None, day: dt.date | None = None
+) -> DataFrame:
+    """Append hand-written exemption rows to the history's exemption partition
+    of `day` (default: the run day); returns all exemption rows, earlier
+    additions included, followed by the new ones."""
     run = _run(spark, data_dir)
-    day = run.config.day.isoformat()
+    day = (day or run.config.day).isoformat()
+    before = run.exemptions()
     cols = [c for c, _ in B_EXEMPTION_SCHEMA]
     rows = [tuple(r.get(c) for c in cols[:-1]) + (day,) for r in (new_rows or [])]
     new = spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in B_EXEMPTION_SCHEMA))
     append_partition(new, run.path("blocklist_history"), [("day", day), ("special", "black")])
-    return run.src.exemptions.unionByName(new)
+    return before.unionByName(new)
 
 
 B_EXEMPTION_SCHEMA = (
@@ -433,7 +437,7 @@ def lookup_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 def ring_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base profiles of every ring of the run."""
     run = _run(spark, data_dir)
-    return A.ring_drilldown(run.category_scores(), run.base)
+    return A.ring_drilldown(run.own_scores(), run.base)
 
 
 def run_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,7 +466,7 @@ def cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspect_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid orders of ring members not on the member allowlist."""
     run = _run(spark, data_dir)
-    return A.suspect_orders(run.category_scores(), run.src.shop_orders, run.allowed_members)
+    return A.suspect_orders(run.own_scores(), run.src.shop_orders, run.allowed_members)
 
 
 def primary_recipient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -474,7 +478,7 @@ def primary_recipient(spark: SparkSession, data_dir: str) -> DataFrame:
 def ring_key_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members per device (or name) inside each ring."""
     run = _run(spark, data_dir)
-    scores = run.category_scores()
+    scores = run.own_scores()
     rows = A.suspect_orders(scores, run.src.shop_orders, run.allowed_members)
     return A.ring_key_breakdown(rows, scores)
 

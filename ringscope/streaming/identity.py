@@ -67,7 +67,7 @@ def latest_identity_stream(
     folder, pattern = (source, None) if source else (data_dir, "track_events.parquet")
     stream = _stream_table(spark, folder, "track_events", max_files, pattern)
     _run_batches(stream, out, lambda b: P.latest_event_identity(P.tracking_identity(b)))
-    return P.latest_event_identity(_stored(spark, out, LATEST_DDL).drop("batch_id"))
+    return P.latest_event_identity(_stored(spark, out, LATEST_DDL).drop("batch_id").distinct())
 
 
 def order_identity_stream(

@@ -10,7 +10,8 @@ import pytest
 
 from ringscope.config import RunConfig
 from ringscope.operators.blocklist import OutputGateError
-from ringscope.plans.daily import HISTORY_DDL, DailyRun
+from ringscope.plans import queries
+from ringscope.plans.daily import HISTORY_DDL, DailyRun, forget_runs
 from ringscope.sources.store import read_partitioned
 from tests.helpers import rows_of
 
@@ -36,6 +37,30 @@ def test_rerun_and_other_days(spark, data_root):
         assert os.path.isdir(os.path.join(warehouse, "reports", "2018-04-16", name))
 
 
+def test_run_days_are_independent(spark, data_root):
+    data = os.path.join(data_root, "sf0.001")
+    warehouse = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = DailyRun(spark, data, warehouse=warehouse)
+    suspects, published = rows_of(first.suspects), rows_of(first.published)
+    later = DailyRun(spark, data, warehouse=warehouse, config=RunConfig(day=dt.date(2018, 4, 26)))
+    assert later.published.count() >= 0
+    assert first.profiles.count() > 0, "the first run still reads its own tables"
+    again = DailyRun(spark, data, warehouse=warehouse)
+    assert rows_of(again.suspects) == suspects
+    assert rows_of(again.published) == published
+    assert {r.day for r in again.scores_so_far().select("day").distinct().collect()} == {16}
+
+
+def test_appended_exemptions_stay(spark, data_root):
+    data = os.path.join(data_root, "sf0.001")
+    before = queries.append_exemption(spark, data).count()
+    queries.append_exemption(spark, data, [{"member_id": "1"}])
+    rows = queries.append_exemption(spark, data, [{"device_id": "d"}], day=dt.date(2018, 4, 20)).collect()
+    assert len(rows) == before + 2
+    assert {(r.member_id, r.device_id, r.day) for r in rows} >= {("1", None, "2018-04-16"), (None, "d", "2018-04-20")}
+    forget_runs()
+
+
 def test_gate_failure_raises_when_asked(spark, data_root):
     data = os.path.join(data_root, "sf0.001")
     run = DailyRun(spark, data, warehouse=tempfile.mkdtemp(prefix="run-", dir="/tmp"),

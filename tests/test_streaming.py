@@ -37,10 +37,12 @@ def test_latest_identity_stream_matches_batch_and_restarts(spark, odd):
                 os.link(os.path.join(p, f), os.path.join(source, f"{os.path.basename(p)}-{f}"))
     out = os.path.join(work, "out")
     S.latest_identity_stream(spark, odd, out, source=source, max_files=1)
-    # the last part arrives; the restarted stream reads only it
+    # the last part arrives; the restarted stream reads only that
     for f in os.listdir(staged[3]):
         if f.endswith(".parquet"):
             os.link(os.path.join(staged[3], f), os.path.join(source, f"last-{f}"))
+            # delivered once more, in a batch of its own: repeats change nothing
+            os.link(os.path.join(staged[3], f), os.path.join(source, f"repeat-{f}"))
     got = S.latest_identity_stream(spark, odd, out, source=source, max_files=1)
     assert rows_of(got) == expected
     # a restart with nothing new changes nothing
