@@ -32,7 +32,6 @@ def ids_frame(spark: SparkSession, kind: str, values: Iterable) -> DataFrame:
     return spark.createDataFrame(rows, "kind string, value string")
 
 
-# A1
 def lookup_identity(base: DataFrame, identifiers: DataFrame) -> DataFrame:
     """Base rows matching any identifier; `identifiers` holds (kind, value)
     with kind one of member_id, phone, name, device, address. Exact match on
@@ -45,7 +44,6 @@ def lookup_identity(base: DataFrame, identifiers: DataFrame) -> DataFrame:
     return matched.distinct()
 
 
-# A2
 def ring_drilldown(
     scores: DataFrame, base: DataFrame, ring_ids: DataFrame | None = None, prefixes: DataFrame | None = None
 ) -> DataFrame:
@@ -64,7 +62,6 @@ def ring_drilldown(
     ).distinct()
 
 
-# A3
 def run_overlap(a: DataFrame, b: DataFrame) -> DataFrame:
     """Distinct members flagged by each of two detector versions and by both."""
     ma = a.select("member_id").distinct()
@@ -77,14 +74,12 @@ def run_overlap(a: DataFrame, b: DataFrame) -> DataFrame:
     return counts[0].crossJoin(counts[1]).crossJoin(counts[2])
 
 
-# A4
 def run_dropped(profiles: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
     """Profile rows of members flagged by the old version only."""
     dropped = old.select("member_id").distinct().join(new.select("member_id"), "member_id", "left_anti")
     return profiles.join(dropped, "member_id", "left_semi").distinct()
 
 
-# A5
 def address_hotspots(profiles: DataFrame, rings: DataFrame) -> DataFrame:
     """Per address prefix: distinct active members and distinct ring members."""
     flagged = rings.select("member_id").distinct().withColumn("__ring", F.lit(True))
@@ -96,7 +91,6 @@ def address_hotspots(profiles: DataFrame, rings: DataFrame) -> DataFrame:
     )
 
 
-# A6
 def cohort_counts(detector_rows: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Distinct members entering the detector per UTC registration year."""
     rows = detector_rows
@@ -105,7 +99,6 @@ def cohort_counts(detector_rows: DataFrame, ids: DataFrame | None = None) -> Dat
     return rows.groupBy(F.year("register_time").alias("year")).agg(F.count_distinct("member_id").alias("members"))
 
 
-# A7
 def suspect_orders(
     scores: DataFrame,
     orders: DataFrame,
@@ -153,7 +146,6 @@ def suspect_orders(
     )
 
 
-# A8
 def primary_recipient(suspects: DataFrame, orders: DataFrame) -> DataFrame:
     """Most-used plausible recipient name of each 'high' suspect: names of
     two or more characters that are not a surname plus an honorific; ties to
@@ -171,7 +163,6 @@ def primary_recipient(suspects: DataFrame, orders: DataFrame) -> DataFrame:
     return best.select("member_id", F.col("__b.recept_name").alias("recept_name"), F.col("__b.uses").alias("uses"))
 
 
-# A9
 def ring_key_breakdown(suspect_order_rows: DataFrame, scores: DataFrame) -> DataFrame:
     """Members per device inside each ring, or per recipient name where the
     ring member's device is missing."""
@@ -184,7 +175,6 @@ def ring_key_breakdown(suspect_order_rows: DataFrame, scores: DataFrame) -> Data
     )
 
 
-# A10
 def member_funnel(members: DataFrame, orders: DataFrame, detector_rows: DataFrame, blocklist: DataFrame) -> DataFrame:
     """One row: members, never bought, bought (split by ECP flag), modelled
     and blocked."""
@@ -213,7 +203,6 @@ def member_funnel(members: DataFrame, orders: DataFrame, detector_rows: DataFram
     )
 
 
-# A11
 def level_distribution(members: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Members and blocked members per membership level."""
     blocked = blocklist.select(F.col("member_id").alias("__bid")).distinct().withColumn("__blocked", F.lit(True))
@@ -226,7 +215,6 @@ def level_distribution(members: DataFrame, blocklist: DataFrame) -> DataFrame:
     )
 
 
-# A12
 def seed_expansion(base: DataFrame, seeds: DataFrame) -> DataFrame:
     """One hop from seed members (column member_id) to base rows sharing a
     recipient name, an address, or both from the same seed row."""
@@ -255,7 +243,6 @@ def seed_expansion(base: DataFrame, seeds: DataFrame) -> DataFrame:
     return by_name.unionByName(by_address).distinct()
 
 
-# A13
 def discount_ratio(orders: DataFrame, members: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Valid orders of chosen members with total discount over last paid."""
     m = members.select("member_id", "online_total_discount_amt", "online_last_need_amt")
@@ -282,7 +269,6 @@ def discount_ratio(orders: DataFrame, members: DataFrame, ids: DataFrame | None
     )
 
 
-# A14
 def key_coverage(profiles: DataFrame, key: str) -> DataFrame:
     """Coverage of one linking key among active profiles."""
     fan = FANOUT_OF_KEY[key]
@@ -297,7 +283,6 @@ def key_coverage(profiles: DataFrame, key: str) -> DataFrame:
     ).select(F.lit(key).alias("key_name"), "*")
 
 
-# A15
 def cohort_rings(rings: DataFrame, members: DataFrame, year: int, month: int, size_over: int = 8) -> DataFrame:
     """Rings with more than `size_over` members registered in one month."""
     cohort = members.where(

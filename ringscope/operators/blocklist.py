@@ -45,7 +45,6 @@ SEVERE = "severe"
 HIGH = "high"
 
 
-# B1
 def suspect_levels(scores: DataFrame, orders: DataFrame, members: DataFrame) -> DataFrame:
     """Every ring member of the given score rows with the delivery contacts
     of all their orders and a level: 'severe' for ECP flag 0, else 'high'.
@@ -77,7 +76,6 @@ def suspect_levels(scores: DataFrame, orders: DataFrame, members: DataFrame) ->
     )
 
 
-# B2
 def apply_allowlists(suspects: DataFrame, phone_allowlist: DataFrame, allowed_members: DataFrame) -> DataFrame:
     """Severe suspects with a phone and member id, neither allowlisted
     (exact text match)."""
@@ -90,7 +88,6 @@ def apply_allowlists(suspects: DataFrame, phone_allowlist: DataFrame, allowed_me
     return kept.select(*rows.columns)
 
 
-# B3
 def apply_exemptions(rows: DataFrame, exemptions: DataFrame) -> DataFrame:
     """Drop rows whose phone, member, address or device equals that column of
     any exemption; NULL and empty exemption values never match."""
@@ -105,7 +102,6 @@ def apply_exemptions(rows: DataFrame, exemptions: DataFrame) -> DataFrame:
     return out.select(*rows.columns)
 
 
-# B4
 def blocklist_rows(rows: DataFrame) -> DataFrame:
     """Distinct ten-column blocklist rows; registration time as text."""
     return rows.select(
@@ -132,13 +128,11 @@ def current_blocklist(history_rows: DataFrame) -> DataFrame:
     )
 
 
-# B5
 def republish_blocklist(history_day: DataFrame, exemptions: DataFrame) -> DataFrame:
     """One stored history day, filtered by the exemptions as they are now."""
     return apply_exemptions(history_day.select(*BLOCKLIST_COLUMNS), exemptions).distinct()
 
 
-# B6
 def order_line_details(profile_orders: DataFrame, order_lines: DataFrame, report_day: dt.date) -> DataFrame:
     """Lines of the report day's profile orders with each line's discount."""
     day_orders = profile_orders.where(on_day("sale_time", report_day))
@@ -171,7 +165,6 @@ def order_line_details(profile_orders: DataFrame, order_lines: DataFrame, report
     )
 
 
-# B7
 def daily_suspects(scores: DataFrame, profiles: DataFrame) -> DataFrame:
     """The run's ring members with ECP flag 0 and their active contacts,
     joined on member, registration, IP, device and name (NULL equals NULL)."""
@@ -210,7 +203,6 @@ def daily_suspects(scores: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-# B8
 def intercepted_orders(
     abnormal_orders: DataFrame, line_details: DataFrame, blocklist: DataFrame, report_day: dt.date, code: str = "123"
 ) -> DataFrame:
@@ -251,7 +243,6 @@ def intercepted_orders(
     ).distinct()
 
 
-# B9
 def monthly_stats(scores: DataFrame, population: DataFrame, fold_year: int = 2017) -> DataFrame:
     """Suspect share per run month (years up to `fold_year` fold into month
     99): suspects, buyers, share, rings and largest ring; ordered."""
@@ -276,7 +267,6 @@ def monthly_stats(scores: DataFrame, population: DataFrame, fold_year: int = 201
     )
 
 
-# B10
 def output_gate(blocklist: DataFrame, min_rows: int = 100) -> DataFrame:
     """One row: the blocklist's row count and whether it exceeds `min_rows`."""
     return blocklist.agg(F.count(F.lit(1)).alias("rows")).select(

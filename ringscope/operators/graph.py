@@ -53,7 +53,6 @@ def _is_star_forest(e: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-# G1
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(member_id, component): every vertex of the undirected edge list with
     the smallest id of its connected component."""
@@ -73,7 +72,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     )
 
 
-# G2
 def vertex_degrees(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Number of edges touching each vertex."""
     return (
@@ -83,7 +81,6 @@ def vertex_degrees(edges: DataFrame, src: str = "src", dst: str = "dst") -> Data
     )
 
 
-# G3
 def find_rings(components: DataFrame, degrees: DataFrame, rule: RingRule = RingRule()) -> DataFrame:
     """Rings: component members with degree above the limit (one pass, after
     the components), in components keeping more than `size_over` of them.
@@ -97,7 +94,6 @@ def find_rings(components: DataFrame, degrees: DataFrame, rule: RingRule = RingR
     return kept.join(sizes, "ring_id").select("ring_id", "ring_size", "member_id")
 
 
-# G4
 def similarity_clusters(edges: DataFrame, size_over: int = 5) -> DataFrame:
     """Components of a similarity graph with more than `size_over` members:
     (cluster, size, ascending member ids)."""
@@ -108,7 +104,6 @@ def similarity_clusters(edges: DataFrame, size_over: int = 5) -> DataFrame:
     return grouped.where(F.col("size") > size_over)
 
 
-# G5
 def pagerank(
     edges: DataFrame,
     src: str = "src",
@@ -166,7 +161,6 @@ def key_members(edges: DataFrame, k: int = 10, total_over: float = 0.70) -> Data
     return top.select(F.row_number().over(w).alias("rank_no"), "member_id", "pagerank")
 
 
-# G6
 def ring_feature_table(components: DataFrame, model_features: DataFrame) -> DataFrame:
     """Numeric model features of every non-root component member."""
     members = components.where(F.col("member_id") != F.col("component")).select(

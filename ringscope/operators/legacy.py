@@ -31,7 +31,6 @@ LEGACY_SCORE_COLUMNS = (
 )
 
 
-# R9
 def ring_coupon_facts(
     rings: DataFrame, orders: DataFrame, identity: DataFrame, members: DataFrame, coupons: DataFrame
 ) -> DataFrame:
@@ -67,7 +66,6 @@ def _scaled(raw: DataFrame, raw_col: str, out: str) -> DataFrame:
     return scaled.select("ring_id", raw_col, out)
 
 
-# R10
 def legacy_register_score(facts: DataFrame) -> DataFrame:
     """log10(ring size) / ((devices + days) * s), s the mean over
     registration days of the second-of-day deviation (9999 for a
@@ -89,7 +87,6 @@ def legacy_register_score(facts: DataFrame) -> DataFrame:
     return _scaled(raw, "raw_register_score", "register_score")
 
 
-# R11
 def legacy_spend_score(facts: DataFrame) -> DataFrame:
     """2^(mean daily mean r - mean daily deviation of r), r the share of each
     order paid rather than covered by vouchers; min-max scaled over rings."""
@@ -108,7 +105,6 @@ def legacy_spend_score(facts: DataFrame) -> DataFrame:
     return _scaled(raw, "raw_spend_score", "spend_score")
 
 
-# R12
 def legacy_coupon_score(facts: DataFrame) -> DataFrame:
     """Per claim day: a = m / sd(claim second), b = m / sd(sale second),
     g = |distinct claim times - m|; raw = (mean a + mean b) / mean g;
@@ -133,7 +129,6 @@ def legacy_coupon_score(facts: DataFrame) -> DataFrame:
     return _scaled(raw, "raw_coupon_score", "coupon_score")
 
 
-# R13
 def legacy_ring_scores(register: DataFrame, spend: DataFrame, coupon: DataFrame) -> DataFrame:
     """0.2 register + 0.3 coupon + 0.5 spend, min-max scaled over rings that
     have all three parts."""
@@ -192,7 +187,6 @@ def phone_area(phone) -> object:
     return F.when(F.length(digits) >= 7, F.substring(digits, 1, 7))
 
 
-# R14
 def phone_area_score(rings: DataFrame, orders: DataFrame, members: DataFrame) -> DataFrame:
     """log2(2 + distinct recipient phone areas) / log2(2 + distinct registered
     phone areas) of each ring's members, min-max scaled over rings. A ring

@@ -34,7 +34,6 @@ from ringscope.functions.scaling import scale_by_sample_sd
 TIME_FACTS = ("register_time", "online_first_sale_time", "online_last_sale_time")
 
 
-# L1
 def detector_input(profiles: DataFrame) -> DataFrame:
     """Profile rows the detector links: member, ECP flag and paid total set."""
     return profiles.where(
@@ -48,7 +47,6 @@ def scale_fanout(profiles: DataFrame) -> DataFrame:
     return scale_by_sample_sd(detector_input(profiles), FANOUTS)
 
 
-# L2
 def zscore_fanout(profiles: DataFrame, fanout: DataFrame) -> DataFrame:
     """True z-score of each composite-key fan-out; mean and sample deviation
     are taken over the distinct (value, fan-out) pairs of each key."""
@@ -76,7 +74,6 @@ def zscore_fanout(profiles: DataFrame, fanout: DataFrame) -> DataFrame:
     )
 
 
-# L3
 def shared_key_groups(profiles: DataFrame, key: str) -> DataFrame:
     """Values of `key` used by at least two members, with the sorted
     comma-joined member list."""
@@ -120,7 +117,6 @@ def _rule_names(rules: Sequence[KeyRule]) -> Column:
     return F.array(*[F.lit(r.key) for r in rules])
 
 
-# L4
 def shared_key_pairs(scaled: DataFrame, rules: Sequence[KeyRule] = IDENTITY_RULES) -> DataFrame:
     """Distinct member pairs (src < dst) sharing a gated value of each rule's
     key, among rows with registration, first and last sale times."""
@@ -143,7 +139,6 @@ def _pair_rule_mask(scaled: DataFrame, rules: Sequence[KeyRule]) -> DataFrame:
     return pairs.groupBy("src", "dst").agg(F.bit_or(F.expr("shiftleft(1, rule)")).alias("__mask"))
 
 
-# L5
 def identity_points(scaled: DataFrame, rules: Sequence[KeyRule] = IDENTITY_RULES) -> DataFrame:
     """(src, dst, identity points) with each shared key counted once."""
     masks = _pair_rule_mask(scaled, rules)
@@ -165,7 +160,6 @@ def identity_score(scaled: DataFrame, rules: Sequence[KeyRule] = IDENTITY_RULES)
     return identity_points(scaled, rules).select("src", "dst", hundredths("identity_points").alias("identity"))
 
 
-# L6
 def time_proximity(
     pairs: DataFrame, facts: DataFrame, time: str = "register_time", limit_s: float = 300, strict: bool = True
 ) -> DataFrame:
@@ -192,7 +186,6 @@ def _gap_points(rule: GapRule, a: str, b: str) -> Column:
     return points(value_gap_below(a, b, rule.limit), rule.points)
 
 
-# L7
 def behaviour_points(
     identity: DataFrame, scaled: DataFrame, rules: Sequence[GapRule] = BEHAVIOUR_RULES
 ) -> DataFrame:
@@ -211,7 +204,6 @@ def behaviour_score(identity: DataFrame, scaled: DataFrame) -> DataFrame:
     )
 
 
-# L8
 def strong_edge_points(behaviour: DataFrame, rule: EdgeRule = EdgeRule()) -> DataFrame:
     total = F.col("identity_points") + F.col("bonus_points")
     return behaviour.where((total > rule.total_over) & (F.col("bonus_points") > rule.bonus_over)).withColumn(
@@ -230,7 +222,6 @@ def strong_edges(behaviour: DataFrame, rule: EdgeRule = EdgeRule()) -> DataFrame
     )
 
 
-# G7
 def edge_score_histogram(identity: DataFrame, behaviour: DataFrame) -> DataFrame:
     """Pairs per identity score, and distinct source members per
     whole-number total (identity + bonus)."""
@@ -345,7 +336,6 @@ def wide_member_facts(
     )
 
 
-# L9
 def all_pairs(cohort: DataFrame) -> DataFrame:
     """Every unordered pair of distinct members of a cohort the caller has
     bounded; a cartesian product, so never run it on a whole population."""
@@ -383,7 +373,6 @@ def _similarity_points(rules: PrototypeRules, a: str = "a", b: str = "b") -> Col
     return sum(terms, F.lit(0))
 
 
-# L10
 def pairwise_similarity(wide: DataFrame, rules: PrototypeRules = PrototypeRules()) -> DataFrame:
     """One-stage similarity of member pairs: best score over their row pairs,
     kept above 2.

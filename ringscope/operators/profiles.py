@@ -81,7 +81,6 @@ def _latest(df: DataFrame, member: str, time: str, columns: list[str]) -> DataFr
     return rows.join(latest, [member, time], "left_semi").select(*columns)
 
 
-# P1
 def tracking_identity(track_events: DataFrame, code: str = IDENTITY_EVENT_CODE) -> DataFrame:
     """Distinct identity sightings: events of one exact code with a non-blank
     device, cut to the whole second, with UTC date, hour and minute."""
@@ -104,14 +103,12 @@ def tracking_identity(track_events: DataFrame, code: str = IDENTITY_EVENT_CODE)
     )
 
 
-# P2
 def latest_event_identity(sightings: DataFrame) -> DataFrame:
     """Each member's IP and device at their latest sighting second; ties kept."""
     cols = ["member_id", "ip", "device_id", "event_time"]
     return _latest(sightings.select(*cols), "member_id", "event_time", cols)
 
 
-# P3
 def order_identity(
     orders: DataFrame, checkouts: DataFrame, order_lines: DataFrame, from_year: int = 2018
 ) -> DataFrame:
@@ -130,14 +127,12 @@ def order_identity(
     )
 
 
-# P4
 def latest_order_identity(order_ids: DataFrame) -> DataFrame:
     """Rows at each member's latest order that has a device; ties kept."""
     cols = ["member_id", "ip", "device_id", "sale_time"]
     return _latest(order_ids.where(F.col("device_id").isNotNull()), "member_id", "sale_time", cols)
 
 
-# P5
 def resolve_identity(latest_events: DataFrame, latest_orders: DataFrame) -> DataFrame:
     """One IP and device per member: the order's value wins over the tracked
     value field by field. Driven by the tracked rows."""
@@ -154,7 +149,6 @@ def resolve_identity(latest_events: DataFrame, latest_orders: DataFrame) -> Data
     )
 
 
-# P7
 def with_address_prefix(df: DataFrame, address: str = "recept_address_detail", out: str = "prefix") -> DataFrame:
     return df.withColumn(out, address_prefix(address))
 
@@ -165,7 +159,6 @@ def address_prefixes(orders: DataFrame) -> DataFrame:
     return with_address_prefix(addresses)
 
 
-# P6
 def normalize_missing(
     df: DataFrame, text: tuple[str, ...] = (), amounts: tuple[str, ...] = (), counts: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -180,7 +173,6 @@ def normalize_missing(
     )
 
 
-# P9
 def composite_keys(df: DataFrame) -> DataFrame:
     """Add the ten two-field linking keys from cleaned IP, device, phone,
     name and address prefix; a key is NULL when either part is."""
@@ -194,7 +186,6 @@ def composite_keys(df: DataFrame) -> DataFrame:
     return df.withColumns({name: composite_key(parts[a], parts[b]) for name, a, b in COMPOSITE_KEYS})
 
 
-# P8
 def member_base(orders: DataFrame, identity: DataFrame, members: DataFrame) -> DataFrame:
     """All-history base: distinct delivery contacts of valid orders with the
     member's resolved IP and device, registration, member facts and the ten
@@ -209,7 +200,6 @@ def member_base(orders: DataFrame, identity: DataFrame, members: DataFrame) -> D
     return base.select(*BASE_COLUMNS).distinct()
 
 
-# P10
 def coupon_summary(coupons: DataFrame) -> DataFrame:
     """Per member: distinct claim times, the last claim time and the largest
     coupon type claimed at that time."""
@@ -233,7 +223,6 @@ def _key_long(df: DataFrame, keys=FANOUT_KEYS) -> DataFrame:
     ).where(F.col("key_value").isNotNull())
 
 
-# P12
 def key_fanout(base: DataFrame) -> DataFrame:
     """Distinct members per value of each identity and composite key, with
     phone and name compared after cleaning."""
@@ -247,7 +236,6 @@ def key_fanout(base: DataFrame) -> DataFrame:
     )
 
 
-# P11
 def active_contacts(orders: DataFrame, base: DataFrame, window_start: dt.date) -> DataFrame:
     """Base rows whose raw (member, name, address, phone) has a valid order
     dated on or after the window start; NULL fields never match."""
@@ -261,7 +249,6 @@ def active_contacts(orders: DataFrame, base: DataFrame, window_start: dt.date) -
     )
 
 
-# P11 + P13
 def prepare_profiles(
     orders: DataFrame,
     base: DataFrame,
@@ -282,7 +269,6 @@ def prepare_profiles(
     return fanout_features(active, fanout).select(*PROFILE_COLUMNS)
 
 
-# P13
 def fanout_features(profiles: DataFrame, fanout: DataFrame, hot_weight: int = DEFAULT_HOT_WEIGHT) -> DataFrame:
     """Attach the eleven fan-outs, each by a lookup join of the key value to
     the fan-out table of that key; values shared by more than `hot_weight`
@@ -312,7 +298,6 @@ def fanout_features(profiles: DataFrame, fanout: DataFrame, hot_weight: int = DE
     return out.withColumns(fanouts).select(*profiles.columns, *fanouts.keys())
 
 
-# P14
 def profile_orders(orders: DataFrame, profiles: DataFrame) -> DataFrame:
     """Valid orders of any date whose member and cleaned contact match an
     active profile; duplicates of the source are kept, none added."""
@@ -339,7 +324,6 @@ def profile_orders(orders: DataFrame, profiles: DataFrame) -> DataFrame:
     return o.join(k, cond, "left_semi").select(*ORDER_COLUMNS)
 
 
-# P15
 def member_population(members: DataFrame, orders: DataFrame, cut_year: int = 2017) -> DataFrame:
     """Registrations per year up to `cut_year` (month 99), then distinct
     buyers per month."""
@@ -359,7 +343,6 @@ def member_population(members: DataFrame, orders: DataFrame, cut_year: int = 201
     )
 
 
-# P16
 def member_allowlist(
     phone_allowlist: DataFrame, orders: DataFrame, members: DataFrame, vip_level: int = VIP_LEVEL
 ) -> DataFrame:
@@ -383,7 +366,6 @@ def member_allowlist(
     )
 
 
-# P17
 def order_contacts(
     orders: DataFrame, order_ids: DataFrame, members: DataFrame, sub_orders: DataFrame
 ) -> DataFrame:
@@ -411,7 +393,6 @@ def order_contacts(
     )
 
 
-# P18
 def member_model_features(members: DataFrame, coupons: DataFrame) -> DataFrame:
     """Numeric member facts with the mean issue-to-claim delay in seconds and
     the number of distinct coupon codes; members without coupons drop."""

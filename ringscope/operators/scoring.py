@@ -39,7 +39,6 @@ RING_ORDER_COLUMNS = (
 )
 
 
-# R1
 def ring_orders(rings: DataFrame, detector_rows: DataFrame, orders: DataFrame) -> DataFrame:
     """Each ring member's profile rows joined to their profile orders on
     member and cleaned contact; distinct."""
@@ -67,7 +66,6 @@ def ring_orders(rings: DataFrame, detector_rows: DataFrame, orders: DataFrame) -
     return members.join(o, cond).select(*RING_ORDER_COLUMNS).distinct()
 
 
-# R2
 def peak_hours(facts: DataFrame, kind: str) -> DataFrame:
     """Per ring and UTC day, the hour with most distinct members (among
     hours with more than two), ties to the earliest hour. `kind` 'register'
@@ -124,7 +122,6 @@ def _burst(rows: DataFrame, value_cols: dict[str, object], floor_guard: bool) ->
     return out
 
 
-# R3
 def register_burst_score(facts: DataFrame, peaks: DataFrame | None = None) -> DataFrame:
     """How many ring members registered in tight peak hours, relative to
     ring size and spread."""
@@ -135,7 +132,6 @@ def register_burst_score(facts: DataFrame, peaks: DataFrame | None = None) -> Da
     )
 
 
-# R4
 def device_score(facts: DataFrame) -> DataFrame:
     """m^2 / (ring_size^2 * d) over rows with a device: many members on few
     devices scores high."""
@@ -151,7 +147,6 @@ def device_score(facts: DataFrame) -> DataFrame:
     )
 
 
-# R5
 def purchase_burst_scores(facts: DataFrame, peaks: DataFrame | None = None) -> DataFrame:
     """Members buying in tight peak sale hours with similar paid and
     discount amounts; every row of a peak hour counts."""
@@ -165,7 +160,6 @@ def purchase_burst_scores(facts: DataFrame, peaks: DataFrame | None = None) -> D
     return _burst(rows, values, floor_guard=True).select("ring_id", *values.keys())
 
 
-# R7
 def ring_score(register: DataFrame, devices: DataFrame, purchases: DataFrame) -> DataFrame:
     """Scale each of the five parts over the rings that have all of them,
     weight each 0.2, then scale the sum."""
@@ -200,7 +194,6 @@ SCORE_COLUMNS = (
 ) + PART_COLUMNS
 
 
-# R8
 def ring_member_scores(facts: DataFrame, scores: DataFrame) -> DataFrame:
     """Fourteen-column score rows: ring, member identity, distinct orders and
     the ring's parts; unscored rings keep NULL scores."""

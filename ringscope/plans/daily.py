@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ringscope.config import RingRule, RunConfig
 from ringscope.operators import blocklist as B
 from ringscope.operators import graph as G
-from ringscope.operators import legacy as R9
+from ringscope.operators import legacy as LG
 from ringscope.operators import linking as L
 from ringscope.operators import profiles as P
 from ringscope.operators import scoring as R
@@ -276,14 +276,14 @@ class DailyRun:
     @cached_property
     def legacy_facts(self) -> DataFrame:
         s = self.src
-        return materialize(R9.ring_coupon_facts(self.rings(), self.profile_orders, self.identity, s.members, s.coupons))
+        return materialize(LG.ring_coupon_facts(self.rings(), self.profile_orders, self.identity, s.members, s.coupons))
 
     @cached_property
     def legacy_parts(self) -> dict[str, DataFrame]:
         return {
-            "register": R9.legacy_register_score(self.legacy_facts),
-            "spend": R9.legacy_spend_score(self.legacy_facts),
-            "coupon": R9.legacy_coupon_score(self.legacy_facts),
+            "register": LG.legacy_register_score(self.legacy_facts),
+            "spend": LG.legacy_spend_score(self.legacy_facts),
+            "coupon": LG.legacy_coupon_score(self.legacy_facts),
         }
 
     @cached_property
@@ -291,13 +291,13 @@ class DailyRun:
         """Legacy scoring job: store the run's partition of the legacy scores
         table and return its rows."""
         parts = self.legacy_parts
-        ring_level = R9.legacy_ring_scores(parts["register"], parts["spend"], parts["coupon"])
-        rows = R9.legacy_ring_member_rows(ring_level, self.rings(), self.base, self.src.members)
+        ring_level = LG.legacy_ring_scores(parts["register"], parts["spend"], parts["coupon"])
+        rows = LG.legacy_ring_member_rows(ring_level, self.rings(), self.base, self.src.members)
         spec = [("day", self.config.day.isoformat()), ("category", self.config.category)]
         overwrite_partition(rows, self.path("legacy_scores"), spec)
         return self.spark.read.schema(LEGACY_SCORES_DDL).parquet(
             partition_path(self.path("legacy_scores"), spec)
-        ).select(*R9.LEGACY_SCORE_COLUMNS)
+        ).select(*LG.LEGACY_SCORE_COLUMNS)
 
     # ------------------------------------------------------------------
     # Blocklist
