@@ -12,6 +12,9 @@ are one class from the start. Candidates come from a size-aware join:
   which also hold the sets that are only a little smaller.
 * The boundary between small and large is where a row for each pair begins to
   cost more than rows for single shingles and the scan of their lists.
+* Each row says how far into its set the shingle lies. What two sets share
+  comes after the first shingle they share, so a shingle that is far into both,
+  as in a passage that unlike documents repeat, can't be the first of a link.
 
 Candidates are first held against sizes and a few parity bits of each set,
 which rule out most pairs that don't link and none that do. Whole sets are
@@ -90,6 +93,12 @@ def least_overlap(size: int, percent: int = PERCENT) -> int:
     return -(-size * percent // 100)
 
 
+def in_reach(least: np.ndarray, size: np.ndarray, place: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+    """Whether a set with a shared shingle at `place` can link, over what follows,
+    to a set that has it at `least` or later. Also works on columns."""
+    return (least + size) * percent <= (size - place) * 100
+
+
 def sum_counters(rows: DataFrame) -> np.ndarray:
     """Sum of the tasks' counters, given as rows (lane, counts); summed in two
     steps so that no task reads the lanes of all tasks."""
@@ -156,8 +165,10 @@ def subset_boundary(counters: np.ndarray, percent: int = PERCENT) -> int:
 
 
 def list_rows(docs: DataFrame, counters: np.ndarray, percent: int = PERCENT) -> DataFrame:
-    """(list, class, size, common, place): the lists each class is in. common marks
-    lists known to be long; their rows are spread by class and not by list."""
+    """(list, class, size, before, common, spread): the lists each class is in.
+    before is how many of its shingles can't be shared with a set that it first
+    meets in this list. common marks lists known to be long; their rows are
+    spread by class and not by list."""
     shipped = docs.sparkSession.sparkContext.broadcast(counters)
     boundary = subset_boundary(counters, percent)
     usual = counters.mean() + 8 * np.sqrt(counters.mean() + 1)
@@ -165,7 +176,7 @@ def list_rows(docs: DataFrame, counters: np.ndarray, percent: int = PERCENT) ->
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met = shipped.value
         for batch in batches:
-            lists, classes, sizes, common, seen = [], [], [], [], set()
+            lists, classes, sizes, before, common, seen = [], [], [], [], [], set()
             for _, values in text_sets(batch):
                 size = len(values)
                 if size < 3 or (own := class_id(values)) in seen:
@@ -180,6 +191,7 @@ def list_rows(docs: DataFrame, counters: np.ndarray, percent: int = PERCENT) ->
                     common.append(counts[first] > usual + LONG)
                     classes.append(np.full(single, own))
                     sizes.append(np.full(single, size, np.int32))
+                    before.append(np.arange(single, dtype=np.int32))
                 if size <= boundary:
                     first = values[order[: single + 1]]
                     a, b = np.triu_indices(len(first), 1)
@@ -189,54 +201,65 @@ def list_rows(docs: DataFrame, counters: np.ndarray, percent: int = PERCENT) ->
                     common.append(np.zeros(len(a), bool))
                     classes.append(np.full(len(a), own))
                     sizes.append(np.full(len(a), size, np.int32))
+                    before.append((b - 1).astype(np.int32))
             if lists:
-                lists, classes, sizes, common = (np.concatenate(x) for x in (lists, classes, sizes, common))
+                lists, classes, sizes, before, common = (np.concatenate(x) for x in (lists, classes, sizes, before, common))
                 lists, classes = lists.view(np.int64), classes.astype(np.int64)
-                columns = (lists, classes, sizes, common, np.where(common, classes, lists))
-                yield pa.record_batch([pa.array(c) for c in columns], names=["list", "class", "size", "common", "place"])
+                columns = (lists, classes, sizes, before, common, np.where(common, classes, lists))
+                yield pa.record_batch([pa.array(c) for c in columns], names=["list", "class", "size", "before", "common", "spread"])
 
-    return docs.select("text").mapInArrow(emit, "list long, class long, size int, common boolean, place long")
+    return docs.select("text").mapInArrow(emit, "list long, class long, size int, before int, common boolean, spread long")
 
 
-def shared_lists(rows: DataFrame) -> DataFrame:
-    """(list, class, size, met) of lists that more than one class is in, from
-    rows of `list_rows`. Lists pass by in order and are never held whole; met is
-    how many of a list's members passed together, a rough measure of its length."""
+def shared_lists(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """(list, class, size, before, met) of lists that more than one class is in,
+    from rows of `list_rows`, without classes that can't link to any other there.
+    Lists pass by in order and are never held whole; met is how many of a list's
+    members passed together, a rough measure of its length."""
+    names = ["list", "class", "size", "before", "met"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None  # the row that waits to see whether its list goes on, and its list's state
+        # The row that waits to see whether its list goes on, whether the list is
+        # already known to be shared, and the least `before` in it.
+        last, known, least = None, False, 0
         for batch in batches:
             columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-            if last is not None:
-                columns = [np.concatenate([x[0], c]) for x, c in zip(zip(last), columns, strict=True)]
-            lists, classes, _, common = columns
-            if not len(lists):
+            if not len(columns[0]):
                 continue
-            again = np.zeros(len(lists), bool)
-            again[1:] = (lists[1:] == lists[:-1]) & (classes[1:] == classes[:-1])
-            columns = [c[~again] for c in columns]
-            lists, common = columns[0], columns[3]
+            if last is not None:
+                columns = [np.concatenate([x, c]) for x, c in zip(last, columns, strict=True)]
+            again = np.zeros(len(columns[0]), bool)
+            again[1:] = (columns[0][1:] == columns[0][:-1]) & (columns[1][1:] == columns[1][:-1])
+            lists, classes, sizes, before, common = columns = [c[~again] for c in columns]
             shared = common.copy()
             shared[1:] |= lists[1:] == lists[:-1]
             shared[:-1] |= lists[1:] == lists[:-1]
+            shared[0] |= known
             begins = np.flatnonzero(np.append(True, lists[1:] != lists[:-1]))
             runs = np.diff(np.append(begins, len(lists)))
+            firsts = before[begins]
+            if last is not None:
+                firsts[0] = least
+            # Rows of common lists are spread, so the least of their lists isn't known here.
+            shared &= common | in_reach(np.repeat(firsts, runs).astype(np.int64), sizes.astype(np.int64), before.astype(np.int64), percent)
             met = np.repeat(runs, runs).astype(np.int32)
-            # The last row waits; it is marked if its list is already known to be shared.
-            last = [c[-1:] for c in columns[:3]] + [shared[-1:]]
+            last, least = [c[-1:] for c in columns], firsts[-1]
+            known = bool(common[-1]) or runs[-1] > 1 or (len(runs) == 1 and known)
             shared[-1] = False
-            yield pa.record_batch([pa.array(c[shared]) for c in (*columns[:3], met)], names=["list", "class", "size", "met"])
-        if last is not None and last[3][0]:
-            yield pa.record_batch([pa.array(c) for c in (*last[:3], np.array([2], np.int32))], names=["list", "class", "size", "met"])
+            yield pa.record_batch([pa.array(c[shared]) for c in (*columns[:4], met)], names=names)
+        if last is not None and known and (last[4][0] or in_reach(int(least), int(last[2][0]), int(last[3][0]), percent)):
+            yield pa.record_batch([pa.array(c) for c in (*last[:4], np.array([2], np.int32))], names=names)
 
-    ordered = rows.repartition("place").select("list", "class", "size", "common").sortWithinPartitions("list", "class")
-    return ordered.mapInArrow(scan, "list long, class long, size int, met int")
+    ordered = rows.repartition("spread").select("list", "class", "size", "before", "common").sortWithinPartitions("list", "before", "class")
+    return ordered.mapInArrow(scan, "list long, class long, size int, before int, met int")
 
 
 def pairs_with_heads(members: DataFrame, turn: int) -> DataFrame:
-    """(a, b): each class of rows (list, class, met, group) with those heads of its
-    longest list that are in other groups. Every turn has other heads."""
-    heads = [F.min(F.struct(F.xxhash64("class", F.lit(turn * HEADS + i)), "class", "group")) for i in range(HEADS)]
+    """(a, b): each class of rows (list, class, before, met, group) with those heads
+    of its longest list that are in other groups. One head is of those with the
+    least outside the list, to which most others link; every turn has other heads."""
+    chance = [F.xxhash64("class", F.lit(turn * HEADS + i)) for i in range(HEADS)]
+    heads = [F.min(F.struct((F.lit(0) if i else F.col("before")).alias("before"), chance[i].alias("chance"), "class", "group")) for i in range(HEADS)]
     lists = members.groupBy("list").agg(F.array(*heads).alias("heads"), F.count(F.lit(1)).alias("rows"))
     longest = members.groupBy("class", "group").agg(F.max(F.struct("met", "list"))["list"].alias("list"))
     used = lists.join(longest.select("list").distinct(), "list", "semi")
@@ -246,15 +269,16 @@ def pairs_with_heads(members: DataFrame, turn: int) -> DataFrame:
 
 def pairs_still_apart(members: DataFrame, percent: int = PERCENT) -> DataFrame:
     """(a, b): all pairs of classes that share a list, are in different groups
-    and of sizes that can link: what lies outside a list's largest group is
-    compared with all else in the list."""
-    parts = members.groupBy("list", "group").agg(F.count(F.lit(1)).alias("n"))
-    mixed = parts.groupBy("list").agg(F.max(F.struct("n", "group"))["group"].alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    open_ = members.join(mixed.select("list", "main"), "list")
-    apart = open_.where("group != main").select("list", "main", F.col("class").alias("x"), F.col("group").alias("x_group"), F.col("size").alias("x_size"))
-    others = open_.select("list", F.col("class").alias("y"), F.col("group").alias("y_group"), F.col("size").alias("y_size"))
-    sizes = f"least(x_size, y_size) * 100L >= greatest(x_size, y_size) * {percent}L"
-    found = apart.join(others, "list").where(f"x_group != y_group and (y_group = main or x < y) and {sizes}")
+    and can link by their sizes and by what lies before the shared shingle. What
+    lies outside a list's largest group is compared with all else in the list."""
+    parts = members.groupBy("list", "group").agg(F.count(F.lit(1)).alias("n"), F.min("before").alias("least"))
+    mixed = parts.groupBy("list").agg(F.max(F.struct("n", "group"))["group"].alias("main"), F.min("least").alias("least"), F.count(F.lit(1)).alias("parts"))
+    open_ = members.join(mixed.where("parts > 1").drop("parts"), "list").where(in_reach(F.col("least"), F.col("size").cast("long"), F.col("before"), percent))
+    side = lambda x: [F.col("class").alias(x), F.col("group").alias(f"{x}_group"), F.col("size").cast("long").alias(f"{x}_size"), (F.col("size") - F.col("before")).cast("long").alias(f"{x}_rest")]
+    apart = open_.where("group != main").select("list", "main", *side("x"))
+    others = open_.select("list", *side("y"))
+    overlap = f"least(x_rest, y_rest) * {100 + percent} >= (x_size + y_size) * {percent}"
+    found = apart.join(others, "list").where(f"x_group != y_group and (y_group = main or x < y) and {overlap}")
     return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
@@ -345,7 +369,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     described = write_shared(describe_sets(docs), "jaccard-sets")
     rows = described.where("lane is null").select("doc_id", "n_shingles", "class", "bits")
     counters = sum_counters(described.where("lane is not null").select("lane", "counts"))
-    members = write_shared(shared_lists(list_rows(docs, counters, percent)), "jaccard-lists")
+    members = write_shared(shared_lists(list_rows(docs, counters, percent), percent), "jaccard-lists")
 
     links, groups = None, members.select("class", F.col("class").alias("group")).limit(0)
     for turn in range(ROUNDS + 1):
