@@ -42,7 +42,8 @@ def texts() -> list[str | None]:
     for n in range(5, 30):  # small sets that differ by one word at either end
         text = say(n)
         out += [text, text + " more", "first " + text]
-    return out
+    # A passage that makes up most of each text; those with few words of their own link.
+    return out + [f"{say(n)} {passage}" for n in range(1, 26, 2)]
 
 
 @pytest.fixture(scope="module")
