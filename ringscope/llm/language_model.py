@@ -1,24 +1,22 @@
 """Score texts by prediction by partial matching over bytes.
 
-The model goes from the longest context it has learned to shorter ones. Where
-a context never had what comes, it pays for an escape, which is as likely as
-the context's distinct followers among its occurrences and followers together.
-
-1. After three words that training texts had, at about every eighth word, it
-   predicts the whole passage up to the next such place.
-2. At the beginning of a word it predicts the whole word.
-3. Within a word it predicts each byte from at most `ORDER` bytes before it,
-   escaping byte by byte.
-
-What a longer context had can't come after its escape and is excluded: bytes
-from the shorter contexts, and learned words from what is spelled in bytes.
-Shorter contexts learn only from what longer ones didn't predict, so each
-distinct word counts once for the bytes.
-
-The first two are long paths of the context trie on which nothing branches,
-kept as one step. The trie is kept as rows and never in one place: contexts of
-two or more bytes are worked out in tasks that hold all with the same last two
-bytes, and only the counts below, at most 256 * 257, are known to all tasks.
+Each byte of a text, and its end, is predicted from the bytes before it, spaces
+and earlier words included. The model goes from the longest context it has
+learned to shorter ones. Where a context never had what comes, it pays for an
+escape, which is as likely as the context's distinct followers among its
+occurrences and followers together. Bytes that a longer context had can't come
+after its escape and are excluded from the shorter ones. Counts are those of
+the running training texts.
+
+Contexts have at most `ORDER` bytes. Longer ones are kept only where the hash
+of three words says so, at about every eighth word: if training texts had these
+three words there, the whole passage up to the next such place is predicted as
+one step, a long path of the context trie on which nothing branches. After its
+escape the passage is predicted byte by byte.
+
+The trie is kept as rows and never in one place: contexts of two or more bytes
+are worked out in tasks that hold all with the same last two bytes, and only
+the counts below, at most 256 * 256, are known to all tasks.
 """
 
 from __future__ import annotations
@@ -38,8 +36,8 @@ from ringscope.llm.text_arrays import LOWER, mix, ragged_sum, span_hashes, text_
 # Bytes of context. With the byte itself they fill 6 bytes of an integer,
 # nearest context byte first and the coded byte last.
 ORDER = 5
-# What ends a word; no word holds it.
-WORD_END = 0x20
+# What ends a text and lies before it; UTF-8 has no such byte.
+TEXT_END = 0xFF
 SMOOTHING = 0.5
 # A passage begins where the hash of the words before it is a multiple of this.
 PASSAGE_WORDS = 8
@@ -49,65 +47,76 @@ WORD, PASSAGE = 0, 1
 BLOCK_DOCS = 4000
 # Contexts that one task works out, on average.
 BIN_GRAMS = 100_000
-# Words whose contexts are looked up together.
-BLOCK_WORDS = 200_000
+# Contexts a task counts before it hands them on.
+HELD_GRAMS = 1_500_000
 
 
 @dataclass(frozen=True)
 class ByteModel:
-    """steps (kind, key, count, chance) has the training count and log10
-    probability of each word, and of each passage after its first words.
-    count is negative where texts went on differently after those words, with
-    the chance of the escape, and 0 where no text had them. tokens and
-    vocabulary count all training tokens and the distinct ones, text ends
-    included; texts is the number of training texts."""
-
+    """chances (key, slot, chance) has the log10 probability of each byte in its
+    context. steps (kind, key, count, chance) has the training count of each
+    word, and count and log10 probability of each passage after its first words.
+    A passage's count is negative where texts went on differently after those
+    words, with the chance of the escape. Passages have no row if no training
+    text had those words, or only the text itself. tokens and vocabulary count
+    all training tokens and the distinct ones, text ends included; texts is the
+    number of training texts."""
+
+    chances: DataFrame
     steps: DataFrame
     tokens: int
     vocabulary: int
     texts: int
 
 
-def word_grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """For each word in turn, the packed context and byte at each of its bytes and its end."""
-    sizes = ends - starts + 1
-    bounds = np.cumsum(sizes)
-    place = np.arange(bounds[-1] if len(bounds) else 0) - np.repeat(bounds - sizes, sizes)
-    at = np.repeat(starts, sizes) + place
-    padded = np.append(data, np.uint8(WORD_END)).astype(np.uint64)
-    grams = np.where(place == np.repeat(sizes - 1, sizes), np.uint64(WORD_END), padded[at])
+def text_grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each text in turn, the packed context and byte at each of its bytes and its end."""
+    coded = np.insert(data, offsets[1:], np.uint8(TEXT_END)).astype(np.uint64)
+    firsts = offsets[:-1] + np.arange(len(offsets) - 1)
+    grams = coded.copy()
     for k in range(1, ORDER + 1):
-        # Before a word's first byte lie word ends.
-        before = np.where(place >= k, padded[np.maximum(at - k, 0)], np.uint64(WORD_END))
+        before = np.full(len(coded), TEXT_END, np.uint64)
+        before[k:] = coded[:-k]
+        for place in range(k):  # here the k-th byte before is another text's
+            at = firsts + place
+            before[at[at < len(coded)]] = TEXT_END
         grams |= before << np.uint64(8 * (ORDER + 1 - k))
     return grams
 
 
-def passages(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(contexts, keys, firsts, ends, closing) of the passages of some texts: hash
-    of the words before, hash of these and the passage, its words firsts:ends,
-    and whether it also ends the text."""
-    text_end = np.repeat(bounds[1:], np.diff(bounds))
+def _slots(grams: np.ndarray) -> np.ndarray:
+    """Numbers below 2**24 by which grams are dealt evenly."""
+    return (mix(grams) >> np.uint64(40)).astype(np.int64)
+
+
+@dataclass(frozen=True)
+class Passages:
+    """Passages of some texts: hash of the words before each, hash of these and
+    the passage, its text, first word and bytes, and whether it also ends the text."""
+
+    contexts: np.ndarray
+    keys: np.ndarray
+    texts: np.ndarray
+    words: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    closing: np.ndarray
+
+
+def passages(data: np.ndarray, offsets: np.ndarray, hashes: np.ndarray, starts: np.ndarray, bounds: np.ndarray) -> Passages:
+    """The passages of texts whose words have these hashes and begin at `starts`."""
     place = np.arange(len(hashes)) - np.repeat(bounds[:-1], np.diff(bounds))
     before = np.zeros(len(hashes), np.uint64)
     for k in range(CONTEXT_WORDS, 0, -1):
         before[k:] = mix(before[k:] * np.uint64(0xD6E8FEB86659FD93) + hashes[:-k])
     firsts = np.flatnonzero((place >= CONTEXT_WORDS) & (before % np.uint64(PASSAGE_WORDS) == 0))
-    ends = np.minimum(np.append(firsts[1:], len(hashes)), text_end[firsts]) if len(firsts) else firsts
-    closing = ends == text_end[firsts]
+    texts = np.searchsorted(bounds, firsts, "right") - 1
+    closing = np.append(texts[1:] != texts[:-1], True)[: len(texts)]
+    opens = starts[firsts]
+    closes = np.where(closing, offsets[texts + 1], np.append(opens[1:], 0)[: len(opens)])
     contexts = before[firsts]
-    return contexts, mix(contexts * np.uint64(3) + span_hashes(hashes, firsts, ends) + closing.astype(np.uint64)), firsts, ends, closing
-
-
-def _distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(hashes, bounds, codes, distinct, starts, ends): hash of each word, the
-    texts' bounds, each word's place among the distinct ones, and these with one span of each."""
-    starts, ends, bounds = words(data, offsets)
-    hashes = span_hashes(data, starts, ends)
-    codes, unique = pd.factorize(hashes)
-    first = np.empty(len(unique), np.int64)
-    first[codes[::-1]] = np.arange(len(codes))[::-1]
-    return hashes, bounds, codes, unique, starts[first], ends[first]
+    keys = mix(contexts * np.uint64(3) + span_hashes(data, opens, closes) + closing.astype(np.uint64))
+    return Passages(contexts, keys, texts, firsts, opens, closes, closing)
 
 
 def _signed(keys: np.ndarray) -> pa.Array:
@@ -115,81 +124,78 @@ def _signed(keys: np.ndarray) -> pa.Array:
 
 
 def _counts(docs: DataFrame) -> DataFrame:
-    """(kind, key, context, word, n) of all words and passages in rows (text,
-    train), with how often training texts have them. Rows may repeat keys."""
+    """(kind, key, context, n, seen) of all words and passages in rows (text,
+    train): n is how often training texts have them, and seen how often any
+    text has the passage. Rows may repeat keys."""
+
+    def rows_of(kind: int, keys: np.ndarray, contexts: np.ndarray, n: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.array(np.full(len(keys), kind, np.int32)), _signed(keys), _signed(contexts), pa.array(n.astype(np.int64)), pa.array(seen.astype(np.int64))]
+        return pa.record_batch(columns, names=["kind", "key", "context", "n", "seen"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["kind", "key", "context", "word", "n"]
-        held = pd.DataFrame({"word": [], "n": []})
+        held = _Tally(400_000)
         for batch in batches:
             train = batch.column("train").to_numpy(zero_copy_only=False).astype(np.int64)
             for row, end, data, offsets in text_slices(batch):
                 data = LOWER[data]
-                hashes, bounds, codes, unique, starts, ends = _distinct_words(data, offsets)
-                weight = np.repeat(train[row:end], np.diff(bounds))
-                contexts, keys, firsts, _, _ = passages(hashes, bounds)
-                none = pa.nulls(len(keys), pa.binary())
-                yield pa.record_batch([pa.array(np.full(len(keys), PASSAGE, np.int32)), _signed(keys), _signed(contexts), none, pa.array(weight[firsts])], names=names)
-                raw = data.tobytes()
-                spelled = [raw[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-                found = pd.DataFrame({"word": spelled, "n": np.bincount(codes, weight, len(unique)).astype(np.int64)}, index=unique)
-                held = pd.concat([held, found]) if len(held) else found
-                if len(held) > 400_000:
-                    held = held.groupby(level=0, sort=False).agg({"word": "first", "n": "sum"})
-                    if len(held) > 250_000:
-                        yield words_of(held)
-                        held = held.iloc[:0]
-        if len(held):
-            yield words_of(held.groupby(level=0, sort=False).agg({"word": "first", "n": "sum"}))
-
-    def words_of(held: pd.DataFrame) -> pa.RecordBatch:
-        keys = _signed(held.index.to_numpy(np.uint64))
-        columns = [pa.array(np.full(len(held), WORD, np.int32)), keys, keys, pa.array(held["word"], pa.binary()), pa.array(held["n"].to_numpy(np.int64))]
-        return pa.record_batch(columns, names=["kind", "key", "context", "word", "n"])
-
-    return docs.select("text", "train").mapInArrow(count, "kind int, key long, context long, word binary, n long")
-
-
-def _grams_of(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Grams of a column of words, and each word's number of them."""
-    raw = column.to_pylist()
-    sizes = np.array([len(w) for w in raw], np.int64)
-    ends = np.cumsum(sizes)
-    return word_grams(np.frombuffer(b"".join(raw), np.uint8), ends - sizes, ends), sizes + 1
-
-
-def _gram_counts(lexicon: DataFrame) -> DataFrame:
-    """(key, n): all grams, with the number of learned words' places that have them."""
+                starts, ends, bounds = words(data, offsets)
+                hashes = span_hashes(data, starts, ends)
+                found = passages(data, offsets, hashes, starts, bounds)
+                codes, unique = pd.factorize(found.keys)
+                contexts = np.empty(len(unique), np.uint64)
+                contexts[codes] = found.contexts
+                yield rows_of(PASSAGE, unique, contexts, np.bincount(codes, train[row:end][found.texts], len(unique)), np.bincount(codes, minlength=len(unique)))
+                for keys, n in held.add(hashes, np.repeat(train[row:end], np.diff(bounds))):
+                    yield rows_of(WORD, keys, keys, n, n)
+        for keys, n in held.rest():
+            yield rows_of(WORD, keys, keys, n, n)
+
+    return docs.select("text", "train").mapInArrow(count, "kind int, key long, context long, n long, seen long")
+
+
+class _Tally:
+    """Sums of weights by key, handed on when there are too many keys to hold."""
+
+    def __init__(self, limit: int):
+        self.limit, self.size = limit, 0
+        self.keys: list[np.ndarray] = []
+        self.sums: list[np.ndarray] = []
+
+    def add(self, keys: np.ndarray, weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        codes, unique = pd.factorize(keys)
+        self.keys.append(unique)
+        self.sums.append(np.bincount(codes, weights, len(unique)))
+        self.size += len(unique)
+        if self.size > self.limit:
+            keys, sums = next(self.rest())
+            if len(keys) > self.limit // 2:
+                yield keys, sums
+            else:
+                self.keys, self.sums, self.size = [keys], [sums], len(keys)
+
+    def rest(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        if self.size:
+            codes, unique = pd.factorize(np.concatenate(self.keys))
+            sums = np.bincount(codes, np.concatenate(self.sums), len(unique))
+            self.keys, self.sums, self.size = [], [], 0
+            yield unique, sums
+
+
+def _gram_counts(docs: DataFrame) -> DataFrame:
+    """(key, n): all grams of rows (text, train), with how often training texts have them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = _Tally(HELD_GRAMS)
+        rows_of = lambda keys, n: pa.record_batch([_signed(keys), pa.array(n.astype(np.int64))], names=["key", "n"])
         for batch in batches:
-            grams, sizes = _grams_of(batch.column("word"))
-            unique, back = np.unique(grams, return_inverse=True)
-            learned = np.repeat(batch.column("n").to_numpy() > 0, sizes)
-            yield pa.record_batch([_signed(unique), pa.array(np.bincount(back, learned, len(unique)).astype(np.int64))], names=["key", "n"])
-
-    return lexicon.select("word", "n").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _spell(lexicon: DataFrame, chances: DataFrame) -> DataFrame:
-    """(key, n, spelled): log10 probability of each word byte by byte. Blocks of
-    words look up their distinct grams together."""
-    blocks = max(1, lexicon.count() // BLOCK_WORDS)
-    dealt = lexicon.select("key", "word", "n", F.pmod(F.xxhash64("key"), F.lit(blocks)).alias("block"))
-
-    def ask(rows: pa.Table) -> pa.Table:
-        grams = np.unique(_grams_of(rows["word"])[0])
-        return pa.table({"block": pa.array(np.full(len(grams), rows["block"][0].as_py())), "gram": _signed(grams)})
-
-    def add(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, values = answers["gram"].to_numpy().view(np.uint64), answers["log10p"].to_numpy()
-        order = np.argsort(keys)
-        grams, sizes = _grams_of(rows["word"])
-        own = values[order][np.searchsorted(keys[order], grams)]
-        return pa.table([rows["key"], rows["n"], pa.array(ragged_sum(own, np.concatenate([[0], np.cumsum(sizes)])))], names=["key", "n", "spelled"])
+            train = batch.column("train").to_numpy(zero_copy_only=False).astype(np.int64)
+            for row, end, data, offsets in text_slices(batch):
+                for keys, n in held.add(text_grams(LOWER[data], offsets), np.repeat(train[row:end], np.diff(offsets) + 1)):
+                    yield rows_of(keys, n)
+        for keys, n in held.rest():
+            yield rows_of(keys, n)
 
-    answers = dealt.groupBy("block").applyInArrow(ask, "block long, gram long").join(chances, "gram").select("block", "gram", "log10p")
-    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add, "key long, n long, spelled double")
+    return docs.select("text", "train").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def _low_orders(grams: DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
@@ -256,38 +262,56 @@ def train(docs: DataFrame) -> ByteModel:
     true; the contexts of the other rows are worked out too, so that they can
     be scored. Null texts count as empty."""
     spark = docs.sparkSession
-    counts = _counts(docs).groupBy("kind", "key", "context").agg(F.sum("n").alias("n"), F.first("word").alias("word"))
-    counts = write_shared(counts, "model-counts")
-    lexicon = counts.where(F.col("kind") == WORD).select("key", "word", "n")
+    # Dealt by context, so that counts and what else follows a context come together.
+    counts = _counts(docs).repartition("context").groupBy("kind", "key", "context").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
+    followed = Window.partitionBy("kind", "context")
+    counts = counts.withColumns({"total": F.sum("n").over(followed), "kinds": F.sum((F.col("n") > 0).cast("int")).over(followed)})
+    lonely = (F.col("total") == 0) | ((F.col("total") == 1) & (F.col("n") == 1) & (F.col("seen") == 1))
+    escaped = (F.col("kind") == PASSAGE) & (F.col("n") == 0)
+    chance = F.log10(F.when(escaped, F.col("kinds")).otherwise(F.col("n")) / (F.col("total") + F.col("kinds")))
+    steps = counts.where((F.col("kind") == WORD) | ~lonely).select(
+        "kind", "key", F.when(escaped, -1).otherwise(F.col("n")).alias("count"), F.when(F.col("kind") == PASSAGE, chance).otherwise(0.0).alias("chance")
+    )
+    steps = write_shared(steps, "model-steps")
     texts = docs.where("train").count()
-    found = lexicon.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
+    found = steps.where(F.col("kind") == WORD).agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.when(F.col("count") > 0, 1))).first()
     tokens, vocabulary = found[0] + texts, found[1] + (texts > 0)
 
-    grams = write_shared(_gram_counts(lexicon), "model-grams")
+    grams = write_shared(_gram_counts(docs), "model-grams")
     shipped = spark.sparkContext.broadcast(_low_orders(grams))
 
     def solve(rows: pd.DataFrame) -> pd.DataFrame:
         keys = rows["key"].to_numpy(np.int64)
-        return pd.DataFrame({"gram": keys, "log10p": log_probabilities(keys.view(np.uint64), rows["n"].to_numpy(), *shipped.value)})
+        known = keys.view(np.uint64)
+        return pd.DataFrame({"key": keys, "slot": _slots(known), "chance": log_probabilities(known, rows["n"].to_numpy(), *shipped.value)})
 
     bins = F.pmod(F.xxhash64(F.shiftrightunsigned("key", 8 * (ORDER - 1))), F.lit(max(12, grams.count() // BIN_GRAMS)))
-    chances = grams.groupBy(bins).applyInPandas(solve, "gram long, log10p double")
-    spelled = write_shared(_spell(lexicon, chances), "model-words")
+    chances = write_shared(grams.groupBy(bins).applyInPandas(solve, "key long, slot long, chance double"), "model-bytes")
+    return ByteModel(chances, steps, tokens, vocabulary, texts)
+
+
+def _look_up(dealt: DataFrame, chances: DataFrame, bins: int) -> DataFrame:
+    """(block, grams, chances): the distinct grams of each block of texts and
+    their log10 probabilities, both packed, in up to `bins` rows a block."""
 
-    # Learned words, and one escape for all others, which are spelled. The
-    # bytes' share of learned words is excluded.
-    learned = spelled.where("n > 0").agg(F.coalesce(F.sum(F.pow(F.lit(10.0), "spelled")), F.lit(0.0))).first()[0]
-    total = max(1, tokens + vocabulary)
-    escape = np.log10(max(1, vocabulary) / total) - np.log10(max(1e-6, 1 - learned))
-    chance = F.when(F.col("n") > 0, F.log10(F.col("n") / total)).otherwise(F.col("spelled") + float(escape))
-    steps = spelled.select(F.lit(WORD).alias("kind"), "key", F.col("n").alias("count"), chance.alias("chance"))
+    def ask(rows: pa.Table) -> pa.Table:
+        found = np.unique(np.concatenate([pd.unique(text_grams(LOWER[data], offsets)) for _, _, data, offsets in text_slices(rows)]))
+        slots = _slots(found) % bins
+        parts = [(i, found[slots == i]) for i in range(bins)]
+        parts = [(i, part) for i, part in parts if len(part)]
+        packed = pa.array([part.tobytes() for _, part in parts], pa.binary())
+        return pa.table({"block": pa.array(np.full(len(parts), rows["block"][0].as_py())), "bin": pa.array([i for i, _ in parts], pa.int64()), "grams": packed})
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        keys, values = known["key"].to_numpy().view(np.uint64), known["chance"].to_numpy().astype(np.float32)
+        order = np.argsort(keys)
+        keys, values = keys[order], values[order]
+        found = [values[np.searchsorted(keys, np.frombuffer(part.as_py(), np.uint64))].tobytes() for part in asked["grams"]]
+        return pa.table([asked["block"], asked["grams"], pa.array(found, pa.binary())], names=["block", "grams", "chances"])
 
-    followed = Window.partitionBy("context")
-    total, kinds = F.sum("n").over(followed), F.sum((F.col("n") > 0).cast("int")).over(followed)
-    count = F.when((total > 0) & (F.col("n") == 0), -1).otherwise(F.col("n"))
-    chance = F.when(total == 0, 0.0).otherwise(F.log10(F.when(F.col("n") > 0, F.col("n")).otherwise(kinds) / (total + kinds)))
-    after = counts.where(F.col("kind") == PASSAGE).select("kind", "key", count.alias("count"), chance.alias("chance"))
-    return ByteModel(write_shared(steps.unionByName(after), "model-steps"), tokens, vocabulary, texts)
+    asked = dealt.groupBy("block").applyInArrow(ask, "block long, bin long, grams binary")
+    known = chances.select(F.pmod("slot", F.lit(bins)).alias("bin"), "key", "chance")
+    return asked.groupBy("bin").cogroup(known.groupBy("bin")).applyInArrow(answer, "block long, grams binary, chances binary")
 
 
 def score(docs: DataFrame, model: ByteModel) -> DataFrame:
@@ -298,7 +322,7 @@ def score(docs: DataFrame, model: ByteModel) -> DataFrame:
     of the text by the byte model. All rows must have been given to `train`.
 
     Documents are dealt into blocks. A block's distinct words and contexts are
-    looked up by a join, and come back to where its texts are.
+    looked up together, and come back to where its texts are.
     """
     blocks = max(1, docs.count() // BLOCK_DOCS)
     dealt = docs.select("doc_id", "text", "train", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).alias("block")).repartition(blocks, "block")
@@ -306,38 +330,52 @@ def score(docs: DataFrame, model: ByteModel) -> DataFrame:
     end_base = np.log10(model.texts + SMOOTHING) - fixed
 
     texts = model.texts
-    end = np.log10(max(1, texts) / max(1, model.tokens + model.vocabulary))
 
     def ask(rows: pa.Table) -> pa.Table:
         keys: list[list[np.ndarray]] = [[], []]
         for _, _, data, offsets in text_slices(rows):
-            hashes, bounds, _, unique, _, _ = _distinct_words(LOWER[data], offsets)
-            keys[WORD].append(unique)
-            keys[PASSAGE].append(passages(hashes, bounds)[1])
+            data = LOWER[data]
+            starts, ends, bounds = words(data, offsets)
+            hashes = span_hashes(data, starts, ends)
+            keys[WORD].append(pd.unique(hashes))
+            keys[PASSAGE].append(passages(data, offsets, hashes, starts, bounds).keys)
         unique = [np.unique(np.concatenate(k)) for k in keys]
         kinds = np.repeat(np.arange(2, dtype=np.int32), [len(k) for k in unique])
         return pa.table({"block": pa.array(np.full(len(kinds), rows["block"][0].as_py())), "kind": pa.array(kinds), "key": _signed(np.concatenate(unique))})
 
     asked = dealt.groupBy("block").applyInArrow(ask, "block long, kind int, key long")
     answers = asked.join(model.steps, ["kind", "key"]).select("block", "kind", "key", "count", "chance")
+    answers = answers.unionByName(_look_up(dealt, model.chances, max(12, blocks // 4)), allowMissingColumns=True)
 
     def add(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        packed = answers.filter(answers["grams"].is_valid())
+        grams = np.frombuffer(b"".join(packed["grams"].to_pylist()), np.uint64)
+        order = np.argsort(grams)
+        grams, spelled = grams[order], np.frombuffer(b"".join(packed["chances"].to_pylist()), np.float32)[order].astype(float)
+        answers = answers.filter(answers["kind"].is_valid())
         kinds, keys = answers["kind"].to_numpy(), answers["key"].to_numpy().view(np.uint64)
         order = np.lexsort((keys, kinds))
         keys, cut = keys[order], int((kinds == WORD).sum())
         counts, chances = answers["count"].to_numpy()[order], answers["chance"].to_numpy()[order]
+        train = rows["train"].to_numpy().astype(bool)
         columns: list[list[np.ndarray]] = [[], [], [], []]
-        for _, _, data, offsets in text_slices(rows):
-            hashes, bounds, codes, unique, _, _ = _distinct_words(LOWER[data], offsets)
-            at = np.searchsorted(keys[:cut], unique)[codes]
-            count, chance = counts[at], chances[at]
-            total = ragged_sum(chance, bounds) + end
-            _, known, firsts, lasts, closing = passages(hashes, bounds)
-            at = cut + np.searchsorted(keys[cut:], known)
-            running = np.concatenate([[0.0], np.cumsum(chance)])
-            word_by_word = running[lasts] - running[firsts] + closing * end
-            step = chances[at] - np.where(counts[at] > 0, word_by_word, 0.0)
-            total += np.bincount(np.searchsorted(bounds, firsts, "right") - 1, step, len(total))
+        for row, end, data, offsets in text_slices(rows):
+            data = LOWER[data]
+            starts, ends, bounds = words(data, offsets)
+            hashes = span_hashes(data, starts, ends)
+            codes, unique = pd.factorize(hashes)
+            count = counts[np.searchsorted(keys[:cut], unique)][codes]
+            # Each text has one place more than bytes, for its end.
+            codes, unique = pd.factorize(text_grams(data, offsets))
+            running = np.concatenate([[0.0], np.cumsum(spelled[np.searchsorted(grams, unique)][codes])])
+            total = np.diff(running[offsets + np.arange(len(offsets))])
+            found = passages(data, offsets, hashes, starts, bounds)
+            learned, chance = (_Level.find(keys[cut:], v[cut:], found.keys) for v in (counts, chances))
+            # Without a row, a training text's passage is the only one after its words.
+            own = (learned == 0) & train[row:end][found.texts]
+            byte_by_byte = running[found.ends + found.texts + found.closing] - running[found.starts + found.texts]
+            step = np.where(own, np.log10(0.5), chance) - np.where(own | (learned > 0), byte_by_byte, 0.0)
+            total += np.bincount(found.texts, step, len(total))
             columns[0].append(np.diff(bounds) + 1)
             columns[1].append(ragged_sum((count > 0).astype(np.int64), bounds) + (texts > 0))
             columns[2].append(ragged_sum(np.log10(count + SMOOTHING) - fixed, bounds) + end_base)

@@ -171,10 +171,9 @@ def test_languages_of_unseen_texts(spark):
 def test_byte_chances_add_up_to_one():
     """After any context, the 256 bytes and one spare symbol share all probability."""
     learned = np.frombuffer(b"the then there than other", np.uint8)
-    starts, ends, _ = words(learned, np.array([0, len(learned)]))
-    grams, n = np.unique(language_model.word_grams(learned, starts, ends), return_counts=True)
+    grams, n = np.unique(language_model.text_grams(learned, np.array([0, len(learned)])), return_counts=True)
     for context in (b"th", b"the", b"xthe", b"qq", b""):
-        packed = np.uint64(int.from_bytes(context[::-1].ljust(language_model.ORDER, b" ") + b"\0", "big"))
+        packed = np.uint64(int.from_bytes(context[::-1].ljust(language_model.ORDER, b"\xff") + b"\0", "big"))
         asked = packed | np.arange(256, dtype=np.uint64)
         every = np.union1d(grams, asked)
         counts = np.zeros(len(every), np.int64)
@@ -189,6 +188,40 @@ def test_byte_chances_add_up_to_one():
         assert 1 - spare <= total <= 1 + 1e-9
 
 
+def plain_byte_score(text: str, learned: list[str]) -> float:
+    """log10 probability of a text and its end, byte by byte from up to ORDER bytes before."""
+    order = language_model.ORDER
+    coded = lambda t: b"\xff" * order + t.lower().encode() + b"\xff"
+    after: dict[bytes, dict[int, int]] = {}
+    for known in map(coded, learned):
+        for i in range(order, len(known)):
+            for k in range(order + 1):
+                followers = after.setdefault(known[i - k : i], {})
+                followers[known[i]] = followers.get(known[i], 0) + 1
+    score, data = 0.0, coded(text)
+    for i in range(order, len(data)):
+        gone: set[int] = set()
+        for k in range(order, -1, -1):
+            left = {s: n for s, n in after.get(data[i - k : i], {}).items() if s not in gone}
+            if left:
+                score += np.log10(left.get(data[i], len(left)) / (sum(left.values()) + len(left)))
+            if data[i] in left:
+                break
+            gone |= set(left)
+        else:
+            score -= np.log10(257 - len(after[b""]))
+    return score
+
+
+def test_every_byte_is_scored_from_the_running_text(spark):
+    learned = ["red  house", "red house", "red house", "blue boat", "Blue bird", "old boat", "", "é"]
+    asked = ["red house", "red boat", "blue house", "house red", "blue  boat ", "Zebra", "", "è"]
+    rows = [(i, t, i < len(learned)) for i, t in enumerate(learned + asked)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, train boolean").repartition(3)
+    for row in language_model.score(docs, language_model.train(docs)).collect():
+        assert row.score == pytest.approx(plain_byte_score(rows[row.doc_id][1], learned), rel=1e-5)
+
+
 def test_base_score_and_learned_passages(docs):
     marked = docs.select("doc_id", "text", (F.coalesce(F.col("doc_id"), F.lit(0)) % 5 != 1).alias("train"))
     rows = marked.collect()
