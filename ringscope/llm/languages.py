@@ -76,8 +76,9 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "lang", rows: int
     without a letter, teach nothing; no usable row at all is an error.
     """
     usable = labelled.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}")).select(F.col(label).alias("label"), F.col(text).alias("text"))
-    sizes = usable.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    # A hash below the bar keeps about twice the rows wanted, wherever they lie.
+    # Copies share their text's hash and pass or fail together, so they count once.
+    sizes = usable.select("label", F.xxhash64("text").alias("hash")).distinct().groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    # A hash below the bar keeps about twice the texts wanted, wherever they lie.
     bar = F.least(F.lit(1.0), F.lit(2.0 * rows) / F.col("n"))
     share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     chosen = usable.join(F.broadcast(sizes), "label").withColumn("share", share).where(F.col("share") < bar)

@@ -168,6 +168,14 @@ def test_languages_of_unseen_texts(spark):
         languages.fit(odd)
 
 
+def test_copies_do_not_crowd_a_language_out(spark):
+    """Made-up texts: one language has few texts, one of them copied very often."""
+    texts = [(f"{chr(97 + i)}{chr(97 + j)} gamo", "xa") for i in range(5) for j in range(8)]
+    copies = spark.range(200_000).select(F.lit("zz gamo").alias("text"), F.lit("xa").alias("lang"))
+    docs = spark.createDataFrame([*texts, ("pilu tere", "xb")], "text string, lang string").unionByName(copies)
+    assert languages.fit(docs, rows=20, landmarks=5).languages == ["xa", "xb"]
+
+
 def test_byte_chances_add_up_to_one():
     """After any context, the 256 bytes and one spare symbol share all probability."""
     learned = np.frombuffer(b"the then there than other", np.uint8)
