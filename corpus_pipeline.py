@@ -27,9 +27,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: that of the smallest id."""
-    chosen = jaccard.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(chosen, "doc_id", "semi").dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates: that of the smallest id.
+
+    Ids may be null, which counts as greatest, or belong to several texts, so
+    documents are told apart by id and text."""
+    marked = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    groups = jaccard.near_duplicates(marked.select(F.col("__row").alias("doc_id"), "text")).select(F.col("doc_id").alias("__row"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))["__row"]
+    chosen = marked.select("doc_id", "__row").join(groups, "__row").groupBy("component_id").agg(first.alias("__row"))
+    return marked.join(chosen, "__row", "semi").dropDuplicates(["__row"]).select(*docs.columns)
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ringscope.llm import bpe, fingerprints, jaccard, language_model, languages, token_counts
 from ringscope.llm.text_arrays import LOWER, span_hashes, text_slices, words
 from ringscope.llm.tokenizer import encoding, read_rank_file
@@ -81,6 +82,13 @@ def test_near_duplicates_without_heads_are_the_same(docs, monkeypatch):
     test_near_duplicates_equal_brute_force(docs)
 
 
+def test_documents_without_own_ids_are_kept(spark):
+    say = lambda word: " ".join(f"{word}{i}" for i in range(40))
+    rows = [(None, say("a")), (None, say("b")), (7, say("c")), (7, say("d")), (3, say("d")), (None, say("d")), (9, say("e")), (9, say("e"))]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted((r.text[0], r.doc_id) for r in kept.collect()) == [("a", None), ("b", None), ("c", 7), ("d", 3), ("e", 9)]
+
+
 def test_parity_bits_rule_out_no_link():
     rng = np.random.default_rng(5)
     for size in (3, 20, 300):
