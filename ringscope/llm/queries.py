@@ -5,11 +5,14 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringscope.llm import bpe, fingerprints, jaccard, language_model, languages, mixing, neighbours, sharding, token_counts
-from ringscope.llm.shared import ship_package
+from ringscope.llm import bpe, fingerprints, jaccard, language_model, languages, mixing, neighbours, packing, sharding, token_counts, vector_codes
+from ringscope.llm.shared import lookup, ship_package, write_shared
 from ringscope.session import join_path
 
 
@@ -83,3 +86,22 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shingle count and group of near duplicates."""
     return jaccard.near_duplicates(read(spark, data_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's code, its error and that of all embeddings with its label."""
+    coded, codebooks = vector_codes.compress(read(spark, data_dir, "embeddings"), keep=("label",))
+    # A null label is a label like others here.
+    rows = write_shared(coded.withColumn("label", F.coalesce(F.concat(F.lit("="), F.col("label").cast("string")), F.lit(""))), "vector-codes")
+    labels = rows.groupBy("label").agg(F.sum("error").alias("label_error"), F.count(F.lit(1)).alias("rows"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.reshape(-1).tolist())).encode()).hexdigest()
+    return lookup(rows, "label", labels, "rows").select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in full training sequences.
+    `tokenizer` is a JSON file; default: that of word tokens in the folder TOKENIZER_DIR names."""
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as file:
+        pieces = packing.encode_pieces(read(spark, data_dir, "documents"), file.read())
+    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"))
+    return packing.pack(write_shared(pieces, "packing-pieces"))
