@@ -13,6 +13,7 @@ it. Pieces are then numbered within their length and take their places.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -23,17 +24,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringscope.llm.shared import write_shared
+from ringscope.llm.text_arrays import text_slices
 
 CAPACITY = 4096
 END_ID = 1
 # Pieces numbered in one go; a more frequent length is numbered in several parts.
 PART_ROWS = 200_000
-# Words whose ids a task remembers, and the longest of them.
-KNOWN_WORDS = 200_000
-KNOWN_LENGTH = 64
-# Bytes of token ids in one output batch.
-BATCH_BYTES = 4 << 20
-WHITE_SPACE = str.maketrans({c: " " for c in "\t\n\v\f\r"})
+# Words and their bytes that a task remembers, in each of two halves.
+KNOWN_WORDS = 150_000
+KNOWN_BYTES = 16 << 20
+# Words given to the tokenizer as one text, and what stands between them.
+JOINED_WORDS = 1000
+BAR = b"|"
+# The tokenizer parts a letter from these, so that they can be words of their own.
+PUNCTUATION = re.compile(rb"(?<=[a-z])(?=[.,;:!?])")
+# Bytes of text encoded together.
+SLICE_BYTES = 2 << 20
 
 
 class WordEncoder:
@@ -45,21 +51,40 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_buffer(content)
         self.tokenizer.encode_special_tokens = True  # their names in a text are text
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            yield word, np.array(found.ids, "<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """Packed ids, little-endian and unsigned, of 32 bits each."""
-        words = text.translate(WHITE_SPACE).split(" ")
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        new = [w for w in set(words) if w not in self.known]
-        found = dict(self._ids(new))
-        self.known.update((w, ids) for w, ids in found.items() if len(w) <= KNOWN_LENGTH)
-        return b"".join([self.known[w] if w in self.known else found[w] for w in words])
+        self.model = self.tokenizer.model
+        (self.bar,) = self.tokenizer.encode(BAR.decode(), add_special_tokens=False).ids
+        self.recent: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
+        self.size = 0
+
+    def _look_up(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of words, many at a time: a bar between two words is a token of its own."""
+        # A word of plain letters goes through the tokenizer's other steps unchanged.
+        found = {w: np.array([t.id for t in self.model.tokenize(w.decode())], "<u4").tobytes() for w in words if w.isalpha()}
+        found |= {w: np.array(self.tokenizer.encode(w.decode(), add_special_tokens=False).ids, "<u4").tobytes() for w in words if BAR in w}
+        words = [w for w in words if w not in found]
+        for first in range(0, len(words), JOINED_WORDS):
+            part = words[first : first + JOINED_WORDS]
+            (joined,) = self.tokenizer.encode_batch_fast([b" | ".join(part).decode()], add_special_tokens=False)
+            ids = np.array(joined.ids, "<u4")
+            bars = (4 * np.flatnonzero(ids == self.bar)).tolist()
+            packed = ids.tobytes()
+            found.update(zip(part, (packed[a:b] for a, b in zip([0, *(x + 4 for x in bars)], [*bars, len(packed)], strict=True)), strict=True))
+        return found
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Packed ids, little-endian and unsigned, of 32 bits each, of UTF-8 texts."""
+        # Bytes are split at ASCII white space alone; lower() changes A-Z alone, as the tokenizer does.
+        split = [PUNCTUATION.sub(b" ", text.lower()).split() for text in texts]
+        new = set().union(*split) - self.recent.keys()
+        again = new & self.earlier.keys()
+        self.recent.update({w: self.earlier[w] for w in again})
+        self.recent.update(self._look_up(list(new - again)))
+        packed = [b"".join([self.recent[w] for w in text]) for text in split]
+        self.size += sum(map(len, new))
+        if len(self.recent) > KNOWN_WORDS or self.size > KNOWN_BYTES:  # words that don't come again are forgotten
+            self.recent, self.earlier, self.size = {}, self.recent, 0
+        return packed
 
 
 @cache
@@ -77,19 +102,19 @@ def encode_pieces(docs: DataFrame, tokenizer: bytes, capacity: int = CAPACITY, e
         encoder, end = word_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         names = ["doc_id", "piece", "start", "length", "tokens"]
         for batch in batches:
-            rows, pieces, held = [], [], 0
-            for row, text in enumerate(batch.column("text")):
-                ids = encoder.encode(text.as_py() or "") + end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    rows.append((row, piece, at // 4))
-                    pieces.append(ids[at : at + 4 * capacity])
-                held += len(ids)
-                if held > BATCH_BYTES or row + 1 == len(batch):
-                    place, number, start = np.array(rows, np.int64).reshape(-1, 3).T
-                    length = np.array([len(p) // 4 for p in pieces], np.int64)
-                    columns = [batch.column("doc_id").take(pa.array(place)), pa.array(number.astype(np.int32)), pa.array(start), pa.array(length), pa.array(pieces, pa.binary())]
-                    yield pa.record_batch(columns, names=names)
-                    rows, pieces, held = [], [], 0
+            for first, _, data, offsets in text_slices(batch, limit=SLICE_BYTES):
+                data = data.tobytes()
+                texts = encoder.encode([data[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)])
+                rows, pieces = [], []
+                for row, ids in enumerate(texts, first):
+                    ids += end
+                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        rows.append((row, piece, at // 4))
+                        pieces.append(ids[at : at + 4 * capacity])
+                place, number, start = np.array(rows, np.int64).T
+                length = np.array([len(p) // 4 for p in pieces], np.int64)
+                columns = [batch.column("doc_id").take(pa.array(place)), pa.array(number.astype(np.int32)), pa.array(start), pa.array(length), pa.array(pieces, pa.binary())]
+                yield pa.record_batch(columns, names=names)
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, tokens binary"
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(encode, schema)

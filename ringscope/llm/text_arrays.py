@@ -47,8 +47,9 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return table[:n]
 
 
-def text_slices(batch: pa.RecordBatch | pa.Table, column: str = "text") -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first row, end row, bytes, offsets) of successive slices; a null text is empty."""
+def text_slices(batch: pa.RecordBatch | pa.Table, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first row, end row, bytes, offsets) of successive slices of up to `limit`
+    bytes, or one longer text; a null text is empty."""
     values = batch.column(column)
     if isinstance(values, pa.ChunkedArray):
         values = values.combine_chunks()
@@ -61,7 +62,7 @@ def text_slices(batch: pa.RecordBatch | pa.Table, column: str = "text") -> Itera
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     row = 0
     while row < len(values):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
         yield row, end, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
 

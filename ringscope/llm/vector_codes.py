@@ -64,6 +64,10 @@ def tree_order(points: np.ndarray, leaf: int) -> np.ndarray:
     return order
 
 
+def _squares(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", rows, rows)
+
+
 def _children(bounds: list[np.ndarray], level: int) -> tuple[np.ndarray, np.ndarray]:
     """For each node of a level, its first child on the next one and the number of
     children; itself on the last level."""
@@ -92,8 +96,8 @@ def assign(parts: Tree, entries: Tree, entry_ids: np.ndarray) -> tuple[np.ndarra
         gap = np.maximum(0, np.maximum(low[node] - most[other], least[other] - high[node]))
         reach = np.maximum(high[node] - least[other], most[other] - low[node])
         begins = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
-        limit = np.repeat(np.minimum.reduceat((reach**2).sum(axis=1), begins), np.diff(np.append(begins, len(node))))
-        left = (gap**2).sum(axis=1) <= limit
+        limit = np.repeat(np.minimum.reduceat(_squares(reach), begins), np.diff(np.append(begins, len(node))))
+        left = _squares(gap) <= limit
         node, other = node[left], other[left]
         if side + 1 == len(entries.bounds):  # every node is one entry
             alone = np.bincount(node, minlength=len(low))[node] == 1
@@ -118,7 +122,7 @@ def assign(parts: Tree, entries: Tree, entry_ids: np.ndarray) -> tuple[np.ndarra
         pair, place = _spread(starts[node], np.diff(starts)[node])
         order = np.argsort(place, kind="stable")
         place, pick = place[order], other[pair[order]]
-        distance = ((parts.points[place] - entries.points[pick]) ** 2).sum(axis=1)
+        distance = _squares(parts.points[place] - entries.points[pick])
         begins = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
         best = np.repeat(np.minimum.reduceat(distance, begins), np.diff(np.append(begins, len(place))))
         ids = np.minimum.reduceat(np.where(distance == best, entry_ids[pick], len(entry_ids)), begins)
@@ -220,7 +224,7 @@ def encode(chunks: DataFrame, codebooks: np.ndarray) -> DataFrame:
                         codes, error = np.zeros((len(order), parts), np.uint8), np.zeros(len(order), np.int64)
                         found = [codes, error]
                     codes[order, i] = picked
-                    error[order] += ((tree.points - codebooks[i][picked]) ** 2).sum(axis=1)
+                    error[order] += _squares(tree.points - codebooks[i][picked])
                 packed = codes.tobytes()
                 texts = pa.array([packed[k : k + parts] for k in range(0, len(packed), parts)], pa.binary())
                 yield pa.record_batch([*[part[f.name].flatten() for f in kept], texts, pa.array(error)], names=[*[f.name for f in kept], "code", "error"])

@@ -24,8 +24,9 @@ def test_words_make_up_texts(vocabulary):
     odd = ["", " ", "a\x1cb \x1f c\x0bd", "It's  they'LL 's ' s", "á e ́x", "ΑΣ ΑΣ.\nΣ", "<|endoftext|> <|start oftext|>", "日本語　テ\u0085x\x1cy z\xa0w", "İstanbul ﬁn ǅ", "x" * 300 + "\t1234 5", "\x00 a\x00b", "🙂👩‍👩‍👧 ok"]
     rng = random.Random(1)
     odd += ["".join(rng.choice("aB'sΣ̧́ \n\t1²½é日.,-<|>​ୗ가") for _ in range(80)) for _ in range(300)]
-    for text in odd:
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
+    odd += ["|", "a|b || |", "x | y"]
+    for text, ids in zip(odd, encoder.encode([t.encode() for t in odd]), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def best_total(room: int, lengths: list[int]) -> int:
