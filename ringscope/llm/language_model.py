@@ -8,11 +8,14 @@ occurrences and followers together. Bytes that a longer context had can't come
 after its escape and are excluded from the shorter ones. Counts are those of
 the running training texts.
 
-Contexts have at most `ORDER` bytes. Longer ones are kept only where the hash
-of three words says so, at about every eighth word: if training texts had these
-three words there, the whole passage up to the next such place is predicted as
-one step, a long path of the context trie on which nothing branches. After its
-escape the passage is predicted byte by byte.
+Contexts have at most `ORDER` bytes. Longer ones are kept only after white space
+that follows three words whose hash says so, at about every eighth word: if
+training texts had these three words there, all that comes up to the next such
+place, or the text's end, is predicted as one step, a long path of the context
+trie on which nothing branches. After its escape it is predicted byte by byte.
+What came before alone decides where such places are, so every text that gets
+to one pays for the choice, and the probabilities of all texts add up to no
+more than 1.
 
 The trie is kept as rows and never in one place: contexts of two or more bytes
 are worked out in tasks that hold all with the same last two bytes, and only
@@ -30,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringscope.llm.shared import write_shared
+from ringscope.llm.shared import shared_for_now, write_shared
 from ringscope.llm.text_arrays import LOWER, mix, ragged_sum, span_hashes, text_slices, words
 
 # Bytes of context. With the byte itself they fill 6 bytes of an integer,
@@ -92,31 +95,31 @@ def _slots(grams: np.ndarray) -> np.ndarray:
 @dataclass(frozen=True)
 class Passages:
     """Passages of some texts: hash of the words before each, hash of these and
-    the passage, its text, first word and bytes, and whether it also ends the text."""
+    the passage, its text and bytes, and whether it also ends the text."""
 
     contexts: np.ndarray
     keys: np.ndarray
     texts: np.ndarray
-    words: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     closing: np.ndarray
 
 
-def passages(data: np.ndarray, offsets: np.ndarray, hashes: np.ndarray, starts: np.ndarray, bounds: np.ndarray) -> Passages:
-    """The passages of texts whose words have these hashes and begin at `starts`."""
-    place = np.arange(len(hashes)) - np.repeat(bounds[:-1], np.diff(bounds))
+def passages(data: np.ndarray, offsets: np.ndarray, hashes: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> Passages:
+    """The passages of texts whose words have these hashes and stop at `ends`. Each
+    begins after one byte of white space, and may be no more than the text's end."""
+    text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    place = np.arange(len(hashes)) - bounds[text_of]
     before = np.zeros(len(hashes), np.uint64)
-    for k in range(CONTEXT_WORDS, 0, -1):
-        before[k:] = mix(before[k:] * np.uint64(0xD6E8FEB86659FD93) + hashes[:-k])
-    firsts = np.flatnonzero((place >= CONTEXT_WORDS) & (before % np.uint64(PASSAGE_WORDS) == 0))
-    texts = np.searchsorted(bounds, firsts, "right") - 1
+    for k in range(CONTEXT_WORDS - 1, -1, -1):
+        before[k:] = mix(before[k:] * np.uint64(0xD6E8FEB86659FD93) + hashes[: len(hashes) - k])
+    lasts = np.flatnonzero((place >= CONTEXT_WORDS - 1) & (before % np.uint64(PASSAGE_WORDS) == 0) & (ends < offsets[text_of + 1]))
+    texts, opens = text_of[lasts], ends[lasts] + 1
     closing = np.append(texts[1:] != texts[:-1], True)[: len(texts)]
-    opens = starts[firsts]
     closes = np.where(closing, offsets[texts + 1], np.append(opens[1:], 0)[: len(opens)])
-    contexts = before[firsts]
+    contexts = before[lasts]
     keys = mix(contexts * np.uint64(3) + span_hashes(data, opens, closes) + closing.astype(np.uint64))
-    return Passages(contexts, keys, texts, firsts, opens, closes, closing)
+    return Passages(contexts, keys, texts, opens, closes, closing)
 
 
 def _signed(keys: np.ndarray) -> pa.Array:
@@ -140,7 +143,7 @@ def _counts(docs: DataFrame) -> DataFrame:
                 data = LOWER[data]
                 starts, ends, bounds = words(data, offsets)
                 hashes = span_hashes(data, starts, ends)
-                found = passages(data, offsets, hashes, starts, bounds)
+                found = passages(data, offsets, hashes, ends, bounds)
                 codes, unique = pd.factorize(found.keys)
                 contexts = np.empty(len(unique), np.uint64)
                 contexts[codes] = found.contexts
@@ -277,41 +280,46 @@ def train(docs: DataFrame) -> ByteModel:
     found = steps.where(F.col("kind") == WORD).agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.when(F.col("count") > 0, 1))).first()
     tokens, vocabulary = found[0] + texts, found[1] + (texts > 0)
 
-    grams = write_shared(_gram_counts(docs), "model-grams")
-    shipped = spark.sparkContext.broadcast(_low_orders(grams))
+    with shared_for_now(_gram_counts(docs), "model-grams") as grams:
+        shipped = spark.sparkContext.broadcast(_low_orders(grams))
 
-    def solve(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = rows["key"].to_numpy(np.int64)
-        known = keys.view(np.uint64)
-        return pd.DataFrame({"key": keys, "slot": _slots(known), "chance": log_probabilities(known, rows["n"].to_numpy(), *shipped.value)})
+        def solve(rows: pd.DataFrame) -> pd.DataFrame:
+            keys = rows["key"].to_numpy(np.int64)
+            chance = log_probabilities(keys.view(np.uint64), rows["n"].to_numpy(), *shipped.value)
+            return pd.DataFrame({"key": keys, "slot": _slots(keys.view(np.uint64)), "chance": chance.astype(np.float32)})
 
-    bins = F.pmod(F.xxhash64(F.shiftrightunsigned("key", 8 * (ORDER - 1))), F.lit(max(12, grams.count() // BIN_GRAMS)))
-    chances = write_shared(grams.groupBy(bins).applyInPandas(solve, "key long, slot long, chance double"), "model-bytes")
+        bins = F.pmod(F.xxhash64(F.shiftrightunsigned("key", 8 * (ORDER - 1))), F.lit(max(12, grams.count() // BIN_GRAMS)))
+        chances = write_shared(grams.groupBy(bins).applyInPandas(solve, "key long, slot int, chance float"), "model-bytes")
     return ByteModel(chances, steps, tokens, vocabulary, texts)
 
 
+def _asked(texts: pa.Table, bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of some texts by bin, and where each bin's begin and end."""
+    found = np.unique(np.concatenate([pd.unique(text_grams(LOWER[data], offsets)) for _, _, data, offsets in text_slices(texts)]))
+    dealt = _slots(found) % bins
+    return found[np.argsort(dealt, kind="stable")], np.concatenate([[0], np.cumsum(np.bincount(dealt, minlength=bins))])
+
+
 def _look_up(dealt: DataFrame, chances: DataFrame, bins: int) -> DataFrame:
-    """(block, grams, chances): the distinct grams of each block of texts and
-    their log10 probabilities, both packed, in up to `bins` rows a block."""
+    """(block, bin, chances): packed log10 probabilities of each block's distinct
+    grams, in up to `bins` rows a block and in the order of `_asked`."""
 
     def ask(rows: pa.Table) -> pa.Table:
-        found = np.unique(np.concatenate([pd.unique(text_grams(LOWER[data], offsets)) for _, _, data, offsets in text_slices(rows)]))
-        slots = _slots(found) % bins
-        parts = [(i, found[slots == i]) for i in range(bins)]
-        parts = [(i, part) for i, part in parts if len(part)]
-        packed = pa.array([part.tobytes() for _, part in parts], pa.binary())
-        return pa.table({"block": pa.array(np.full(len(parts), rows["block"][0].as_py())), "bin": pa.array([i for i, _ in parts], pa.int64()), "grams": packed})
+        found, bounds = _asked(rows, bins)
+        used = np.flatnonzero(np.diff(bounds))
+        packed = pa.array([found[bounds[i] : bounds[i + 1]].tobytes() for i in used], pa.binary())
+        return pa.table({"block": pa.array(np.full(len(used), rows["block"][0].as_py())), "bin": pa.array(used), "grams": packed})
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-        keys, values = known["key"].to_numpy().view(np.uint64), known["chance"].to_numpy().astype(np.float32)
+        keys, values = known["key"].to_numpy().view(np.uint64), known["chance"].to_numpy()
         order = np.argsort(keys)
         keys, values = keys[order], values[order]
         found = [values[np.searchsorted(keys, np.frombuffer(part.as_py(), np.uint64))].tobytes() for part in asked["grams"]]
-        return pa.table([asked["block"], asked["grams"], pa.array(found, pa.binary())], names=["block", "grams", "chances"])
+        return pa.table([asked["block"], asked["bin"], pa.array(found, pa.binary())], names=["block", "bin", "chances"])
 
     asked = dealt.groupBy("block").applyInArrow(ask, "block long, bin long, grams binary")
-    known = chances.select(F.pmod("slot", F.lit(bins)).alias("bin"), "key", "chance")
-    return asked.groupBy("bin").cogroup(known.groupBy("bin")).applyInArrow(answer, "block long, grams binary, chances binary")
+    known = chances.select(F.pmod("slot", F.lit(bins)).cast("long").alias("bin"), "key", "chance")
+    return asked.groupBy("bin").cogroup(known.groupBy("bin")).applyInArrow(answer, "block long, bin long, chances binary")
 
 
 def score(docs: DataFrame, model: ByteModel) -> DataFrame:
@@ -338,18 +346,19 @@ def score(docs: DataFrame, model: ByteModel) -> DataFrame:
             starts, ends, bounds = words(data, offsets)
             hashes = span_hashes(data, starts, ends)
             keys[WORD].append(pd.unique(hashes))
-            keys[PASSAGE].append(passages(data, offsets, hashes, starts, bounds).keys)
+            keys[PASSAGE].append(passages(data, offsets, hashes, ends, bounds).keys)
         unique = [np.unique(np.concatenate(k)) for k in keys]
         kinds = np.repeat(np.arange(2, dtype=np.int32), [len(k) for k in unique])
         return pa.table({"block": pa.array(np.full(len(kinds), rows["block"][0].as_py())), "kind": pa.array(kinds), "key": _signed(np.concatenate(unique))})
 
     asked = dealt.groupBy("block").applyInArrow(ask, "block long, kind int, key long")
     answers = asked.join(model.steps, ["kind", "key"]).select("block", "kind", "key", "count", "chance")
-    answers = answers.unionByName(_look_up(dealt, model.chances, max(12, blocks // 4)), allowMissingColumns=True)
+    bins = max(12, blocks // 4)
+    answers = answers.unionByName(_look_up(dealt, model.chances, bins), allowMissingColumns=True)
 
     def add(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        packed = answers.filter(answers["grams"].is_valid())
-        grams = np.frombuffer(b"".join(packed["grams"].to_pylist()), np.uint64)
+        packed = answers.filter(answers["bin"].is_valid()).sort_by("bin")
+        grams, _ = _asked(rows, bins)
         order = np.argsort(grams)
         grams, spelled = grams[order], np.frombuffer(b"".join(packed["chances"].to_pylist()), np.float32)[order].astype(float)
         answers = answers.filter(answers["kind"].is_valid())
@@ -369,7 +378,7 @@ def score(docs: DataFrame, model: ByteModel) -> DataFrame:
             codes, unique = pd.factorize(text_grams(data, offsets))
             running = np.concatenate([[0.0], np.cumsum(spelled[np.searchsorted(grams, unique)][codes])])
             total = np.diff(running[offsets + np.arange(len(offsets))])
-            found = passages(data, offsets, hashes, starts, bounds)
+            found = passages(data, offsets, hashes, ends, bounds)
             learned, chance = (_Level.find(keys[cut:], v[cut:], found.keys) for v in (counts, chances))
             # Without a row, a training text's passage is the only one after its words.
             own = (learned == 0) & train[row:end][found.texts]

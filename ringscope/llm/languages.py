@@ -25,6 +25,8 @@ LONGEST_GRAM = 4
 FIT_ROWS = 300
 LANDMARKS = 100
 RIDGE = 1e-3
+# Languages whose weights are summed together, which bounds a worker's memory.
+LANGUAGES_AT_ONCE = 4
 # Steepness with which the lead of a language over the others becomes a score.
 SHARPNESS = 8.0
 UNDETERMINED = "und"
@@ -60,12 +62,17 @@ class LanguageModel:
         for i, data in enumerate(texts):
             grams = np.concatenate([np.zeros(0, np.uint64), *text_grams(data)])
             norms[i] = np.sqrt(max(1, len(grams)))
-            at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
+            at = np.searchsorted(self.grams[:-1], grams)
             found.append(at[self.grams[at] == grams])
             rows.append(len(found[-1]))
-        totals = np.vstack([np.zeros((1, len(self.languages))), np.cumsum(self.weights[np.concatenate(found)], axis=0)]) if found else np.zeros((1, len(self.languages)))
-        ends = np.cumsum(rows)
-        return (totals[ends] - totals[ends - np.array(rows)]) / norms[:, None]
+        found, ends = np.concatenate([np.zeros(0, np.int64), *found]), np.cumsum(rows, dtype=np.int64)
+        out = np.empty((len(texts), len(self.languages)))
+        for first in range(0, len(self.languages), LANGUAGES_AT_ONCE):
+            part = self.weights[:, first : first + LANGUAGES_AT_ONCE]
+            totals = np.zeros((len(found) + 1, part.shape[1]))
+            np.cumsum(part[found], axis=0, out=totals[1:])
+            out[:, first : first + LANGUAGES_AT_ONCE] = totals[ends] - totals[ends - rows]
+        return out / norms[:, None]
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "lang", rows: int = FIT_ROWS, landmarks: int = LANDMARKS) -> LanguageModel:
@@ -73,7 +80,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "lang", rows: int
 
     The sample is chosen by a hash of the text, so it is the same in every run
     and doesn't depend on how rows are stored. Rows without a label, and texts
-    without a letter, teach nothing; no usable row at all is an error.
+    without a letter, teach nothing; no usable row at all gives a model without languages.
     """
     usable = labelled.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}")).select(F.col(label).alias("label"), F.col(text).alias("text"))
     # Copies share their text's hash and pass or fail together, so they count once.
@@ -84,7 +91,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "lang", rows: int
     chosen = usable.join(F.broadcast(sizes), "label").withColumn("share", share).where(F.col("share") < bar)
     sample = chosen.select("label", "share", "text").distinct().toPandas()
     if sample.empty:
-        raise ValueError("no labelled text to learn from")
+        return LanguageModel([], np.zeros(0, np.uint64), np.zeros((0, 0)))
     sample = sample.sort_values(["share", "label", "text"]).groupby("label").head(rows)
     sample = sample.sort_values(["label", "share", "text"], ignore_index=True)
     languages = sorted(sample["label"].unique())
@@ -118,25 +125,29 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "lang", rows: int
 
 
 def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """`docs` with lang_pred and lang_score (0 to 1), judged by whole texts.
-    A text that is null or has no letter gets 'und' and score 0."""
+    """`docs` with lang_pred and lang_score (0 to 1), judged by whole texts;
+    earlier columns of these names are replaced. A text that is null or has no
+    letter gets 'und' and score 0, as do all texts if the model has no language."""
+    kept = docs.drop("lang_pred", "lang_score")
+    if not model.languages:
+        return kept.select("*", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("lang_score"))
     shipped = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [c for c in docs.columns if c not in ("lang_pred", "lang_score")]
-    rows = docs.select(*kept, F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("__letters"))
 
-    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("lang string, score double")
+    def classify(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shipped.value
         names = np.array(model.languages, object)
-        for batch in batches:
-            for row, end, data, offsets in text_slices(batch, text):
-                part = batch.slice(row, end - row)
+        for column in columns:
+            found = []
+            for _, _, data, offsets in text_slices(pa.record_batch([column], names=["text"])):
                 scores = model.scores([data[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)])
                 odds = np.exp(SHARPNESS * (scores - scores.max(axis=1, keepdims=True)))
-                best = scores.argmax(axis=1)
-                letters = part.column("__letters").to_numpy(zero_copy_only=False).astype(bool)
-                found = pa.array(np.where(letters, names[best], UNDETERMINED), pa.string())
-                score = np.where(letters, odds.max(axis=1) / odds.sum(axis=1), 0.0)
-                yield pa.record_batch([*part.columns[:-1], found, pa.array(score)], names=[*kept, "lang_pred", "lang_score"])
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInArrow(classify, f"{fields}{', ' if fields else ''}lang_pred string, lang_score double")
+                best = pa.array(names[scores.argmax(axis=1)], pa.string())
+                found.append(pa.StructArray.from_arrays([best, pa.array(odds.max(axis=1) / odds.sum(axis=1))], ["lang", "score"]))
+            yield pa.concat_arrays(found) if found else pa.array([], pa.struct({"lang": pa.string(), "score": pa.float64()}))
+
+    # Only the text goes to the Python workers, and only the finding comes back.
+    judged = kept.select("*", classify(F.col(text)).alias("__found"), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("__letters"))
+    lang = F.when(F.col("__letters"), F.col("__found.lang")).otherwise(UNDETERMINED)
+    score = F.when(F.col("__letters"), F.col("__found.score")).otherwise(0.0)
+    return judged.select(*[f"`{c}`" for c in kept.columns], lang.alias("lang_pred"), score.alias("lang_score"))

@@ -6,6 +6,8 @@ import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +18,18 @@ from ringscope.session import checkpoint_dir, join_path
 # there can't be more than this many crowded keys.
 CROWDED_SHARE = 1000
 
+# Bytes of the rows that Python workers get at once. Texts are long, and whole
+# batches of them lie in memory on both sides.
+BATCH_BYTES = 8 << 20
+
 _shipped: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Let Python workers import this package where it isn't installed: its
-    modules go to the executors once per application, as with --py-files."""
+    modules go to the executors once per application, as with --py-files. Also
+    limit the bytes of their batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     app = spark.sparkContext.applicationId
     if app in _shipped:
         return
@@ -45,6 +53,18 @@ def write_shared(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def shared_for_now(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """As `write_shared`, but the new folder is deleted at the end of the block."""
+    spark, path = df.sparkSession, join_path(checkpoint_dir(df.sparkSession), f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def lookup(df: DataFrame, key: str, table: DataFrame, rows: str) -> DataFrame:
     """Left join of `df` with `table`, which has one row per `key` and in
     `rows` the number of df's rows that have it.

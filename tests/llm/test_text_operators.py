@@ -172,8 +172,11 @@ def test_languages_of_unseen_texts(spark):
     found = {r.doc_id: (r.lang_pred, r.lang_score) for r in languages.predict(odd, model).collect()}
     assert found[1] == found[2] == found[3] == ("und", 0.0)
     assert found[4][0] == "xa" and 0 < found[4][1] <= 1
-    with pytest.raises(ValueError, match="no labelled text"):
-        languages.fit(odd)
+    nothing = languages.fit(odd)
+    assert {(r.lang_pred, r.lang_score) for r in languages.predict(odd, nothing).collect()} == {("und", 0.0)}
+    assert languages.predict(docs.limit(0), model).count() == 0
+    clashing = languages.predict(docs.limit(2).withColumnRenamed("tokens", "lang_pred"), model)
+    assert clashing.columns == ["doc_id", "text", "lang", "lang_pred", "lang_score"] and clashing.where("lang != lang_pred").count() == 0
 
 
 def test_copies_do_not_crowd_a_language_out(spark):
@@ -238,6 +241,16 @@ def test_every_byte_is_scored_from_the_running_text(spark):
         assert row.score == pytest.approx(plain_byte_score(rows[row.doc_id][1], learned), rel=1e-5)
 
 
+def test_probabilities_of_texts_add_up_to_no_more_than_one(spark):
+    """Made-up texts that part after three words with a passage behind them."""
+    learned = ["aa bb c6 dd", "aa bb c6 ", "aa bb c6", "aa bb c6 dd ee"]
+    asked = [*learned, "aa bb c6  ", "aa bb c6\ndd", "aa bb c6 dd ", "aa bb", "aa bb c7 dd", ""]
+    rows = [(i, t, True) for i, t in enumerate(learned * 100)] + [(1000 + i, t, False) for i, t in enumerate(asked)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, train boolean")
+    found = {r.doc_id: 10**r.score for r in language_model.score(docs, language_model.train(docs)).collect()}
+    assert 0.9 < sum(found[1000 + i] for i in range(len(asked))) <= 1 + 1e-6
+
+
 def test_base_score_and_learned_passages(docs):
     marked = docs.select("doc_id", "text", (F.coalesce(F.col("doc_id"), F.lit(0)) % 5 != 1).alias("train"))
     rows = marked.collect()
@@ -264,6 +277,7 @@ def test_base_score_and_learned_passages(docs):
     bpe.encode_texts,
     fingerprints.compare_with_next,
     lambda d: token_counts.length_histogram(token_counts.encoded_lengths(d)),
+    lambda d: language_model.score((marked := d.withColumn("train", F.lit(True))), language_model.train(marked)),
 ])
 def test_no_rows_give_no_rows(spark, operator):
     assert operator(spark.createDataFrame([], DOCS)).count() == 0
