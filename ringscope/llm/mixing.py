@@ -60,12 +60,14 @@ def mix_sources(
     mix_size is the column `size`, or else the text's words (null: 0). Rows
     with the same doc_id and text are taken or left together. Documents of
     size 0 and all documents of an empty source are taken 0 times. `docs`
-    must have doc_id, text and source; other columns pass through.
+    must have doc_id, text and source; other columns pass through, but for
+    earlier ones of these four names.
     """
     words = F.coalesce(F.expr(f"regexp_count(text, r'{WORD}')"), F.lit(0)) if size is None else F.coalesce(F.col(size), F.lit(0))
     key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")), 64 - DIGIT_BITS * LEVELS)
-    marked = docs.withColumns({"mix_size": words.cast("long"), "mix_key": key})
-    narrow = write_shared(marked.groupBy("source", "mix_key").agg(F.sum("mix_size").alias("size")), "mixing")
+    kept = [c for c in docs.columns if c not in ("mix_size", "mix_source_size", "mix_target", "mix_copies")]
+    marked = docs.select(*kept, words.cast("long").alias("mix_size"), key.alias("__key"))
+    narrow = write_shared(marked.groupBy("source", F.col("__key").alias("mix_key")).agg(F.sum("mix_size").alias("size")), "mixing")
     targets = source_targets(narrow, weights, most)
     plan = targets.withColumn("ratio", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
     plan = plan.withColumn("whole", F.floor("ratio")).withColumn("left", F.col("target") - F.col("whole") * F.col("source_size"))
@@ -97,13 +99,13 @@ def mix_sources(
             "mixing",
         )
 
-    plan = plan.select(F.col("source").alias("plan_source"), "source_size", "target", "whole", "cut")
-    joined = marked.join(plan, F.expr("source <=> plan_source"), "left")
-    copies = F.when(F.col("mix_size") > 0, F.col("whole") + (F.col("mix_key") < F.col("cut")).cast("int")).otherwise(0)
+    plan = plan.select(*[F.col(c).alias(f"__{c}") for c in ("source", "source_size", "target", "whole", "cut")])
+    joined = marked.join(plan, F.expr("source <=> __source"), "left")
+    copies = F.when(F.col("mix_size") > 0, F.col("__whole") + (F.col("__key") < F.col("__cut")).cast("int")).otherwise(0)
     return joined.select(
-        *[joined[c] for c in docs.columns],
+        *[F.col(f"`{c}`") for c in kept],
         "mix_size",
-        F.col("source_size").alias("mix_source_size"),
-        F.col("target").alias("mix_target"),
+        F.col("__source_size").alias("mix_source_size"),
+        F.col("__target").alias("mix_target"),
         copies.cast("int").alias("mix_copies"),
     )

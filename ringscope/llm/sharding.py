@@ -91,13 +91,13 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, row_bytes: int = ROW_BY
     kept = [c for c in docs.columns if c not in own]
     sized = docs.select(*kept, (F.octet_length(raw) + row_bytes).cast("long").alias("size"), F.crc32(raw).alias("text_crc32"), F.sha2(raw, 256).alias("__text"))
     groups = write_shared(sized.groupBy("__text").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows")), "shard-groups")
-    placed = lookup(sized, "__text", _place_groups(groups, shards), "rows")
-    placed = placed.select(*kept, "size", "text_crc32", F.lit("bytes").alias("law"), "shard")
+    placed = lookup(sized, "__text", _place_groups(groups, shards), "__rows")
+    placed = placed.select(*kept, "size", "text_crc32", F.lit("bytes").alias("law"), F.col("__shard").alias("shard"))
     return _number(placed, docs).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def _place_groups(groups: DataFrame, shards: int) -> DataFrame:
-    """(__text, rows, shard) of every group."""
+    """(__text, __rows, __shard) of every group."""
     spark = groups.sparkSession
     total, count = groups.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.count(F.lit(1))).first()
     bundle = max(1, -(-total // (shards * BUNDLES)))
@@ -117,7 +117,7 @@ def _place_groups(groups: DataFrame, shards: int) -> DataFrame:
     sums = items.groupBy("item").agg(F.sum("bytes").alias("bytes")).toPandas().sort_values(["bytes", "item"], ascending=[False, True])
     shard = difference(sums["bytes"].to_numpy(np.int64), shards)
     shard_of = spark.createDataFrame(pd.DataFrame({"item": sums["item"].astype(str), "shard": shard.astype(np.int32)}), "item string, shard int")
-    return items.join(shard_of, "item").select("__text", "rows", "shard")
+    return items.join(shard_of, "item").select("__text", F.col("rows").alias("__rows"), F.col("shard").alias("__shard"))
 
 
 def _number(placed: DataFrame, docs: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ringscope.llm import mixing, neighbours, revisits, sharding
 
@@ -23,7 +24,7 @@ def test_differencing_beats_dealing_in_turn():
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     rng = np.random.default_rng(4)
     rows = [(i, "x" * int(rng.integers(0, 400)) + str(i // 3), 7) for i in range(900)] + [(None, None, 1), (5, "", 1), (5, "", 1)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, shard int")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, shard int").withColumns({"rows": F.lit("own"), "bytes": F.lit("own")})
     found = sharding.assign_shards(docs, shards=7).collect()
     assert len(found) == len(rows)
     sums, slots, of_text = {}, {}, {}
@@ -59,8 +60,9 @@ def test_mix_comes_near_its_targets(spark):
     sources = [*["big"] * 2000, *["b"] * 300, *["c"] * 40, *[None] * 200, *["e"] * 10, "f"]
     rows = [(i, " ".join(["w"] * int(rng.integers(1, 30))), s, "own") for i, s in enumerate(sources)] + [(-1, None, "b", ""), (-2, "  ", "g", "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_size string")
-    found = mixing.mix_sources(docs.drop("mix_size")).collect()
-    assert len(found) == len(rows)
+    docs = docs.withColumns({c: F.lit("own") for c in ("target", "source_size", "whole", "cut", "plan_source")})
+    found = mixing.mix_sources(docs).collect()
+    assert len(found) == len(rows) and {(r.target, r.source_size, r.whole, r.cut) for r in found} == {("own",) * 4}
     sizes: dict[str | None, int] = {}
     for r in found:
         sizes[r.source] = sizes.get(r.source, 0) + r.mix_size
@@ -70,7 +72,7 @@ def test_mix_comes_near_its_targets(spark):
         assert own[0].mix_target == pytest.approx(target)
         assert abs(sum(r.mix_size * r.mix_copies for r in own) - target) <= 30
         assert max(r.mix_copies for r in own) <= 3
-    again = {r.doc_id: r.mix_copies for r in mixing.mix_sources(docs.drop("mix_size").repartition(5)).collect()}
+    again = {r.doc_id: r.mix_copies for r in mixing.mix_sources(docs.repartition(5)).collect()}
     assert again == {r.doc_id: r.mix_copies for r in found}
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
