@@ -22,8 +22,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     The languages are learned from the documents' own labels. Texts that are
     null or have no letter go; nothing else is reason enough to drop one."""
     ship_package(spark)
-    found = languages.predict(docs, languages.fit(docs)).where(F.col("lang_pred") != languages.UNDETERMINED)
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    # A row's own columns stay together, so that none of them can clash with what is added.
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    found = languages.predict(rows, languages.fit(docs)).where(F.col("lang_pred") != languages.UNDETERMINED)
+    return found.select(*[F.col("lang_pred").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,9 +42,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """As many copies of each document as the mix of sources takes."""
-    mixed = mixing.mix_sources(docs)
-    copies = mixed.where("mix_copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
-    return copies.select(*docs.columns)
+    mixed = mixing.mix_sources(docs.select(F.struct("*").alias("row"), "doc_id", "text", "source"))
+    copies = mixed.where("mix_copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
+    return copies.select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
