@@ -44,6 +44,8 @@ PERCENT = 75
 # Counters that all shingles share; their size doesn't depend on the input.
 COUNTERS = 1 << 21
 LANE = 1 << 14
+# Bytes of text handled at once. Shuffles need most of an executor's memory here.
+TEXT_BYTES = 1 << 19
 # Cost of writing and sorting one row, in steps of a list's scan.
 ROW_COST = 50
 # Heads of a list, and rounds in which classes meet new heads.
@@ -55,7 +57,7 @@ LONG = 1 << 16
 
 def text_sets(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[int, np.ndarray]]:
     """(row, ascending shingle hashes) of every text; A-Z count as a-z."""
-    for row, _, data, offsets in text_slices(batch, column):
+    for row, _, data, offsets in text_slices(batch, column, TEXT_BYTES):
         data = LOWER[data]
         starts, ends, bounds = words(data, offsets)
         values, bounds = distinct(*shingles(span_hashes(data, starts, ends), bounds))
@@ -139,7 +141,8 @@ def describe_sets(docs: DataFrame) -> DataFrame:
             for row, values in text_sets(batch):
                 sizes[row], classes[row], bits[row] = len(values), class_id(values), parity_bits(values)
                 pending.append(values)
-            total += np.bincount(_slots(np.concatenate([np.zeros(0, np.uint64), *pending])), minlength=COUNTERS)
+            for values in pending:
+                np.add.at(total, _slots(values), 1)
             none = pa.nulls(len(batch))
             yield pa.record_batch([batch.column(0), pa.array(sizes), pa.array(classes), pa.array(bits, pa.binary()), none.cast(pa.int32()), none.cast(pa.binary())], names=names)
         lanes = list(_lanes(total))

@@ -25,8 +25,9 @@ LONGEST_GRAM = 4
 FIT_ROWS = 300
 LANDMARKS = 100
 RIDGE = 1e-3
-# Languages whose weights are summed together, which bounds a worker's memory.
+# Languages whose weights are summed together, and bytes of text. Both bound a worker's memory.
 LANGUAGES_AT_ONCE = 4
+TEXT_BYTES = 1 << 18
 # Steepness with which the lead of a language over the others becomes a score.
 SHARPNESS = 8.0
 UNDETERMINED = "und"
@@ -139,15 +140,16 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFr
         names = np.array(model.languages, object)
         for column in columns:
             found = []
-            for _, _, data, offsets in text_slices(pa.record_batch([column], names=["text"])):
+            for _, _, data, offsets in text_slices(pa.record_batch([column], names=["text"]), limit=TEXT_BYTES):
                 scores = model.scores([data[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)])
                 odds = np.exp(SHARPNESS * (scores - scores.max(axis=1, keepdims=True)))
                 best = pa.array(names[scores.argmax(axis=1)], pa.string())
                 found.append(pa.StructArray.from_arrays([best, pa.array(odds.max(axis=1) / odds.sum(axis=1))], ["lang", "score"]))
             yield pa.concat_arrays(found) if found else pa.array([], pa.struct({"lang": pa.string(), "score": pa.float64()}))
 
-    # Only the text goes to the Python workers, and only the finding comes back.
-    judged = kept.select("*", classify(F.col(text)).alias("__found"), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("__letters"))
+    # Only the text goes to the Python workers, and only the finding comes back. As
+    # the function isn't deterministic to Spark, a filter on it doesn't run it again.
+    judged = kept.select("*", classify.asNondeterministic()(F.col(text)).alias("__found"), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("__letters"))
     lang = F.when(F.col("__letters"), F.col("__found.lang")).otherwise(UNDETERMINED)
     score = F.when(F.col("__letters"), F.col("__found.score")).otherwise(0.0)
     return judged.select(*[f"`{c}`" for c in kept.columns], lang.alias("lang_pred"), score.alias("lang_score"))

@@ -39,10 +39,10 @@ def _power_table(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64, kept between calls up to a slice's length."""
     table = _powers.get(base)
     if table is None or len(table) < n:
-        table = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
+        table = np.full(max(n, min(1 << n.bit_length(), SLICE_BYTES + 1)), base, np.uint64)
         table[0] = 1
         np.multiply.accumulate(table, out=table)
-        if len(table) == SLICE_BYTES + 1:
+        if len(table) <= SLICE_BYTES + 1:
             _powers[base] = table
     return table[:n]
 
