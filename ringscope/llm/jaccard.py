@@ -113,7 +113,7 @@ def sum_counters(rows: DataFrame) -> np.ndarray:
 
     some = rows.groupBy("lane", F.pmod(F.xxhash64("counts"), F.lit(256)).alias("part")).applyInPandas(add, "lane int, counts binary")
     out = np.zeros((COUNTERS // LANE, LANE), np.int32)
-    for row in some.groupBy("lane").applyInPandas(add, "lane int, counts binary").collect():
+    for row in some.groupBy("lane").applyInPandas(add, "lane int, counts binary").toLocalIterator():
         out[row["lane"]] = np.frombuffer(row["counts"], np.int32)
     return out.reshape(-1)
 
@@ -158,7 +158,8 @@ def subset_boundary(counters: np.ndarray, percent: int = PERCENT) -> int:
     The counters' second moment tells the mean length of the list in which a
     shingle of the input lies."""
     total = float(counters.sum())
-    mean = max(1.0, (float((counters.astype(np.float64) ** 2).sum()) - total**2 / len(counters)) / max(1.0, total))
+    squares = sum(float((lane.astype(np.float64) ** 2).sum()) for lane in counters.reshape(-1, LANE))
+    mean = max(1.0, (squares - total**2 / len(counters)) / max(1.0, total))
     size = 2
     while True:
         single = size + 1 - least_overlap(size + 1, percent) + 1
