@@ -6,7 +6,7 @@ Division by zero gives NULL (``try_divide``), as the scores expect.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringscope.functions.columns import second_of_day
@@ -179,30 +179,32 @@ def legacy_ring_member_rows(scores: DataFrame, rings: DataFrame, base: DataFrame
     ).distinct()
 
 
-def phone_area(phone) -> object:
-    """Area of a phone number: the first seven digits of its national
-    number, after dropping a '+86' prefix and non-digits, so numbers of one
-    operator block and region share an area. NULL when shorter."""
+def phone_area_prefix(phone: str) -> Column:
+    """The first seven digits of a phone's national number, by which areas are
+    listed: without white space, a '+86' and signs. NULL when shorter."""
     digits = F.regexp_replace(F.regexp_replace(F.trim(phone), r"^\+86", ""), r"[^0-9]", "")
     return F.when(F.length(digits) >= 7, F.substring(digits, 1, 7))
 
 
-def phone_area_score(rings: DataFrame, orders: DataFrame, members: DataFrame) -> DataFrame:
+def distinct_areas(phones: DataFrame, phone_areas: DataFrame, name: str) -> DataFrame:
+    """(ring_id, name): the distinct areas of each ring's phones, given as
+    (ring_id, phone). Prefixes of one city are one area; a phone whose prefix
+    isn't listed, or has no known city, counts in none."""
+    areas = phone_areas.where("area is not null").dropDuplicates(["phone_prefix"])
+    used = phones.select("ring_id", phone_area_prefix("phone").alias("phone_prefix")).distinct().join(areas, "phone_prefix", "left")
+    return used.groupBy("ring_id").agg(F.count_distinct("area").alias(name))
+
+
+def phone_area_score(rings: DataFrame, orders: DataFrame, members: DataFrame, phone_areas: DataFrame) -> DataFrame:
     """log2(2 + distinct recipient phone areas) / log2(2 + distinct registered
     phone areas) of each ring's members, min-max scaled over rings. A ring
     whose orders go to more areas than its members registered in scores
     high."""
     ring_members = rings.select("ring_id", "member_id")
-    recipient = (
-        ring_members.join(orders.select("member_id", "recept_phone"), "member_id")
-        .groupBy("ring_id")
-        .agg(F.count_distinct(phone_area(F.col("recept_phone"))).alias("recipient_areas"))
-    )
-    registered = (
-        ring_members.join(members.select("member_id", "mobile"), "member_id")
-        .groupBy("ring_id")
-        .agg(F.count_distinct(phone_area(F.col("mobile"))).alias("registered_areas"))
-    )
+    delivered = ring_members.join(orders.select("member_id", F.col("recept_phone").alias("phone")), "member_id")
+    own = ring_members.join(members.select("member_id", F.col("mobile").alias("phone")), "member_id")
+    recipient = distinct_areas(delivered, phone_areas, "recipient_areas")
+    registered = distinct_areas(own, phone_areas, "registered_areas")
     raw = recipient.join(registered, "ring_id", "full").select(
         "ring_id",
         F.coalesce("recipient_areas", F.lit(0)).alias("recipient_areas"),

@@ -59,7 +59,6 @@ HISTORY_DDL = (
     "device_id string, register_time string, circle_id bigint, circle_size bigint, level string, "
     "day string, special string"
 )
-REPORTS = ("daily_suspects", "intercepted_orders", "monthly_stats")
 
 
 class DailyRun:
@@ -71,12 +70,14 @@ class DailyRun:
         source_dir: str,
         warehouse: str | None = None,
         config: RunConfig = RunConfig(),
+        as_of_day: bool = False,
     ):
+        """With `as_of_day` the run doesn't see orders sold after its day."""
         self.spark = prepare_session(spark)
         self.source_dir = source_dir
         self.warehouse = warehouse or dataset_warehouse(spark, source_dir)
         self.config = config
-        self.src = Sources(spark, source_dir)
+        self.src = Sources(spark, source_dir, config.day if as_of_day else None)
         self.build = uuid.uuid4().hex
         self._rings: dict[RingRule, DataFrame] = {}
 
@@ -480,6 +481,16 @@ def daily_run(spark: SparkSession, source_dir: str, **overrides) -> DailyRun:
     return _RUNS[key]
 
 
+def run_as_of(spark: SparkSession, source_dir: str, day: dt.date) -> DailyRun:
+    """A run of `day` over the tables as they were then, built once per application.
+    It has a warehouse of its own, so the scores and blocklists of daily runs stay."""
+    key = (spark.sparkContext.applicationId, source_dir, day)
+    if key not in _RUNS:
+        warehouse = join_path(dataset_warehouse(spark, source_dir), "as_of", day.isoformat(), uuid.uuid4().hex)
+        _RUNS[key] = DailyRun(spark, source_dir, warehouse, RunConfig(day=day), as_of_day=True)
+    return _RUNS[key]
+
+
 def forget_runs() -> None:
     """Drop every kept run (their stored tables stay)."""
     _RUNS.clear()

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,20 +19,27 @@ from pyspark.sql import functions as F
 from ringscope.config import FANOUT_COLUMNS, IDENTITY_RULES, RingRule
 from ringscope.operators import audit as A
 from ringscope.operators import blocklist as B
+from ringscope.operators import cases as C
 from ringscope.operators import graph as G
+from ringscope.operators import history as H
 from ringscope.operators import legacy as LG
 from ringscope.operators import linking as L
 from ringscope.operators import models as M
 from ringscope.operators import profiles as P
 from ringscope.operators import scoring as R
-from ringscope.plans.daily import DailyRun, daily_run
+from ringscope.plans.daily import DailyRun, daily_run, run_as_of
 from ringscope.plans.experiment import RingClassifierExperiment
 from ringscope.sources.files import export_report, first_field, load_libsvm, load_list, write_libsvm, write_lines
 from ringscope.sources.store import append_partition, replace_table
 from ringscope.streaming import identity as S
+from ringscope.streaming.screening import screen_orders_stream
 
 log = logging.getLogger(__name__)
 
+# Run days that are compared by default.
+HISTORY_DAYS = (dt.date(2018, 4, 2), dt.date(2018, 4, 16), dt.date(2018, 4, 30))
+FIRST_SEEN_DAYS = (dt.date(2018, 4, 2), dt.date(2018, 4, 9), dt.date(2018, 4, 16))
+
 _EXPERIMENTS: dict[int, RingClassifierExperiment] = {}
 
 
@@ -133,16 +141,21 @@ def load_phone_allowlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(load_list(spark, text), run.path("phone_allowlist"))
 
 
+def _stream_folder(run: DailyRun, name: str) -> str:
+    """Each application reads the tables anew, as they may have been replaced."""
+    return run.path("streams", run.spark.sparkContext.applicationId, name)
+
+
 def stream_latest_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest tracked identity per member, maintained from a stream."""
     run = _run(spark, data_dir)
-    return S.latest_identity_stream(spark, data_dir, run.path("streams", "latest_identity"))
+    return S.latest_identity_stream(spark, data_dir, _stream_folder(run, "latest_identity"))
 
 
 def stream_order_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order identity derived as orders stream in."""
     run = _run(spark, data_dir)
-    return S.order_identity_stream(spark, data_dir, run.path("streams", "order_identity"))
+    return S.order_identity_stream(spark, data_dir, _stream_folder(run, "order_identity"))
 
 
 # ---------------------------------------------------------------- linking
@@ -324,7 +337,7 @@ def legacy_ring_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def phone_area_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recipient against registered phone-area spread of each ring."""
     run = _run(spark, data_dir)
-    return LG.phone_area_score(run.rings(), run.profile_orders, run.src.members)
+    return LG.phone_area_score(run.rings(), run.profile_orders, run.src.members, run.src.phone_areas)
 
 
 # ---------------------------------------------------------------- blocklist
@@ -527,6 +540,51 @@ def cohort_rings(spark: SparkSession, data_dir: str, year: int | None = None, mo
     return A.cohort_rings(run.rings(), run.src.members, year, month)
 
 
+# ---------------------------------------------------------------- cases
+def screen_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that match the published blocklist, found as they stream in."""
+    run = _run(spark, data_dir)
+    return screen_orders_stream(spark, data_dir, run.published, _stream_folder(run, "screen_orders"))
+
+
+def blocklist_decisions(spark: SparkSession, data_dir: str, identifiers: DataFrame | None = None) -> DataFrame:
+    """Every suspect contact with the rules that free it; `identifiers` holds
+    (kind, value) of the suspects to look up, by default all."""
+    run = _run(spark, data_dir)
+    return C.blocklist_decisions(run.suspects, run.src.phone_allowlist, run.allowed_members, run.exemptions(), identifiers)
+
+
+def interception_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of intercepted orders, per ring and follow-up action."""
+    run = _run(spark, data_dir)
+    return C.interception_outcomes(run.src.abnormal_orders, run.src.shop_orders, run.own_scores())
+
+
+def neighbour_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders of everyone who shares a recipient name or address with a ring member."""
+    run = _run(spark, data_dir)
+    s = run.src
+    return C.neighbour_orders(A.seed_expansion(run.base, run.rings()), run.rings(), s.shop_orders, s.order_lines, s.members)
+
+
+def goods_ring_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each product's sales that went to ring members."""
+    run = _run(spark, data_dir)
+    return C.goods_ring_share(run.src.shop_orders, run.src.order_lines, run.own_scores())
+
+
+def ring_history(spark: SparkSession, data_dir: str, run_days: Iterable[dt.date] = HISTORY_DAYS) -> DataFrame:
+    """Rings of each run day beside those of the following one."""
+    return H.ring_history({day: run_as_of(spark, data_dir, day).own_scores() for day in set(run_days)})
+
+
+def member_first_seen_ring(spark: SparkSession, data_dir: str, run_days: Iterable[dt.date] = FIRST_SEEN_DAYS) -> DataFrame:
+    """The first run day on which each member blocked on the last one was in a ring."""
+    runs = {day: run_as_of(spark, data_dir, day) for day in set(run_days)}
+    blocked = B.apply_exemptions(runs[max(runs)].allowed_suspects, _run(spark, data_dir).exemptions())
+    return H.first_seen(blocked, {day: run.own_scores() for day, run in runs.items()})
+
+
 # ---------------------------------------------------------------- models
 def label_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return _experiment(spark, data_dir).labelled

@@ -23,6 +23,7 @@ JOB_SQL_CONF = {
 }
 
 WAREHOUSE_CONF = "spark.ringscope.warehouse"
+SCOPE_CONF = "spark.ringscope.scope"
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
@@ -65,13 +66,14 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def dataset_warehouse(spark: SparkSession, source_dir: str) -> str:
-    """Warehouse folder for one source data set and one application, so runs
-    over different inputs, or concurrent applications, never share tables."""
+    """Warehouse folder of one source data set. It is the same for every
+    application, so that a new one finds the history and exemptions of those
+    before it. Set ``spark.ringscope.scope`` to keep applications apart."""
     normal = os.path.abspath(source_dir) if "://" not in source_dir else source_dir
     tag = hashlib.sha1(normal.encode("utf-8")).hexdigest()[:10]
     base = os.path.basename(normal.rstrip("/")) or "data"
-    app = spark.sparkContext.applicationId
-    return join_path(warehouse_root(spark), f"{base}-{tag}", app)
+    scope = spark.conf.get(SCOPE_CONF, None)
+    return join_path(warehouse_root(spark), f"{base}-{tag}", *([scope] if scope else []))
 
 
 def join_path(root: str, *parts: str) -> str:

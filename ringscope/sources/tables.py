@@ -8,6 +8,8 @@ read from the Parquet files.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,6 +108,10 @@ SCHEMAS: dict[str, tuple[tuple[str, str], ...]] = {
         ("level", "string"),
         ("day", "string"),
     ),
+    "phone_areas": (
+        ("phone_prefix", "string"),
+        ("area", "string"),
+    ),
 }
 
 
@@ -125,9 +131,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Sources:
-    """Lazily read source tables of one data folder."""
+    """Lazily read source tables of one data folder; with `orders_until`, without
+    the orders sold after that day, as if the tables were read on it."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, orders_until: dt.date | None = None):
+        self.orders_until = orders_until
         self.spark = spark
         self.root = root
         self._cache: dict[str, DataFrame] = {}
@@ -136,7 +144,10 @@ class Sources:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            table = read_table(self.spark, self.root, name)
+            if name == "shop_orders" and self.orders_until:
+                table = table.where(F.col("sale_time").isNull() | (F.to_date("sale_time") <= F.lit(self.orders_until)))
+            self._cache[name] = table
         return self._cache[name]
 
     def table(self, name: str) -> DataFrame:

@@ -20,23 +20,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringscope.operators import profiles as P
 from ringscope.session import join_path, prepare_session
+from ringscope.sources.store import table_exists
 from ringscope.sources.tables import conform, ddl, read_table
 
-LATEST_DDL = "member_id bigint, ip string, device_id string, event_time timestamp, batch_id bigint"
-ORDER_IDS_DDL = "member_id bigint, ip string, device_id string, sale_time timestamp, batch_id bigint"
+LATEST_DDL = "member_id bigint, ip string, device_id string, event_time timestamp"
+ORDER_IDS_DDL = "member_id bigint, ip string, device_id string, sale_time timestamp"
 
 
-def _stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None, pattern: str | None) -> DataFrame:
-    """Stream the Parquet files of `folder` (only those matching `pattern`)."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, source: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Stream source table `name`: the Parquet files of the folder `source`, or
+    of the data folder's table, which may be a folder or a single file."""
     reader = spark.readStream.schema(ddl(name))
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return conform(reader.parquet(folder), name)
+    # Spark streams a single file only from a path with a pattern.
+    return conform(reader.parquet(source or join_path(data_dir, f"{name}.[p]arquet")), name)
 
 
-def _run_batches(stream: DataFrame, out: str, reduce: Callable[[DataFrame], DataFrame]) -> None:
+def run_batches(stream: DataFrame, out: str, reduce: Callable[[DataFrame], DataFrame]) -> None:
     batches = join_path(out, "batches")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -51,8 +52,12 @@ def _run_batches(stream: DataFrame, out: str, reduce: Callable[[DataFrame], Data
     query.awaitTermination()
 
 
-def _stored(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).option("basePath", join_path(out, "batches")).parquet(join_path(out, "batches"))
+def stored(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """Rows of all batches so far; none if there was no batch."""
+    batches = join_path(out, "batches")
+    if not table_exists(spark, batches):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(join_path(batches, "*"))
 
 
 def latest_identity_stream(
@@ -64,10 +69,9 @@ def latest_identity_stream(
     data folder's track_events table); `out` holds the checkpoint and the
     per-batch outputs."""
     prepare_session(spark)
-    folder, pattern = (source, None) if source else (data_dir, "track_events.parquet")
-    stream = _stream_table(spark, folder, "track_events", max_files, pattern)
-    _run_batches(stream, out, lambda b: P.latest_event_identity(P.tracking_identity(b)))
-    return P.latest_event_identity(_stored(spark, out, LATEST_DDL).drop("batch_id").distinct())
+    stream = stream_table(spark, data_dir, "track_events", source, max_files)
+    run_batches(stream, out, lambda b: P.latest_event_identity(P.tracking_identity(b)))
+    return P.latest_event_identity(stored(spark, out, LATEST_DDL).distinct())
 
 
 def order_identity_stream(
@@ -76,9 +80,8 @@ def order_identity_stream(
     """Stream shop orders, join each batch to the static checkouts and order
     lines, and return the distinct order identities seen so far."""
     prepare_session(spark)
-    folder, pattern = (source, None) if source else (data_dir, "shop_orders.parquet")
     checkouts = read_table(spark, data_dir, "checkouts")
     lines = read_table(spark, data_dir, "order_lines")
-    stream = _stream_table(spark, folder, "shop_orders", max_files, pattern)
-    _run_batches(stream, out, lambda b: P.order_identity(b, checkouts, lines))
-    return _stored(spark, out, ORDER_IDS_DDL).drop("batch_id").distinct()
+    stream = stream_table(spark, data_dir, "shop_orders", source, max_files)
+    run_batches(stream, out, lambda b: P.order_identity(b, checkouts, lines))
+    return stored(spark, out, ORDER_IDS_DDL).distinct()
