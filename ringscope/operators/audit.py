@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringscope.config import FANOUT_OF_KEY
+from ringscope.functions.joins import flag_members_of
 from ringscope.functions.columns import clean
 from ringscope.operators.profiles import BASE_COLUMNS, valid_orders
 
@@ -36,12 +37,11 @@ def lookup_identity(base: DataFrame, identifiers: DataFrame) -> DataFrame:
     """Base rows matching any identifier; `identifiers` holds (kind, value)
     with kind one of member_id, phone, name, device, address. Exact match on
     the stored value; each base row once."""
-    matched = None
-    for kind, column in LOOKUP_KINDS.items():
-        values = identifiers.where(F.col("kind") == kind).select(F.col("value").alias("__v")).distinct()
-        hit = base.join(values, F.col(column).cast("string") == F.col("__v"), "left_semi")
-        matched = hit if matched is None else matched.unionByName(hit)
-    return matched.distinct()
+    rows, flags = base, [f"__{kind}" for kind in LOOKUP_KINDS]
+    for flag, (kind, column) in zip(flags, LOOKUP_KINDS.items(), strict=True):
+        values = identifiers.where(F.col("kind") == kind).select("value")
+        rows = flag_members_of(rows.withColumn("__text", F.col(column).cast("string")), "__text", values, flag)
+    return rows.where(F.greatest(*flags)).select(*base.columns).distinct()
 
 
 def ring_drilldown(
@@ -269,18 +269,22 @@ def discount_ratio(orders: DataFrame, members: DataFrame, ids: DataFrame | None
     )
 
 
-def key_coverage(profiles: DataFrame, key: str) -> DataFrame:
-    """Coverage of one linking key among active profiles."""
-    fan = FANOUT_OF_KEY[key]
-    present = F.col(key).isNotNull()
-    crowded = present & (F.col(fan) > 2)
-    return profiles.agg(
-        F.count_distinct(F.when(present, F.col(key).cast("string"))).alias("values"),
+def key_coverage(profiles: DataFrame, keys: Iterable[str] = FANOUT_OF_KEY) -> DataFrame:
+    """Coverage of linking keys among active profiles, one row for each key,
+    from one pass over the profiles."""
+    keys = list(keys)
+    entries = [F.struct(F.lit(k).alias("key_name"), F.col(k).cast("string").alias("value"), F.col(FANOUT_OF_KEY[k]).cast("bigint").alias("fanout")) for k in keys]
+    present = F.col("value").isNotNull()
+    crowded = present & (F.col("fanout") > 2)
+    found = profiles.select("member_id", F.inline(F.array(*entries))).groupBy("key_name").agg(
+        F.count_distinct("value").alias("values"),
         F.count_distinct(F.when(present, F.col("member_id"))).alias("with_key"),
         F.count_distinct(F.when(~present, F.col("member_id"))).alias("without_key"),
-        F.count_distinct(F.when(crowded, F.col(key).cast("string"))).alias("crowded_values"),
+        F.count_distinct(F.when(crowded, F.col("value"))).alias("crowded_values"),
         F.count_distinct(F.when(crowded, F.col("member_id"))).alias("crowded_members"),
-    ).select(F.lit(key).alias("key_name"), "*")
+    )
+    names = profiles.sparkSession.createDataFrame([(k,) for k in keys], "key_name string")
+    return names.join(found, "key_name", "left").fillna(0)
 
 
 def cohort_rings(rings: DataFrame, members: DataFrame, year: int, month: int, size_over: int = 8) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringscope.functions.columns import ts_text
+from ringscope.functions.joins import flag_members_of
 from ringscope.operators.audit import lookup_identity
 from ringscope.operators.blocklist import EXEMPT_COLUMNS, SEVERE
 
@@ -19,13 +20,6 @@ MEMBER_FACTS = ("register_time",) + tuple(
 )
 
 
-def flag_members_of(rows: DataFrame, column: str, values: DataFrame, flag: str) -> DataFrame:
-    """`rows` with `flag`: whether `column` is one of the only column of `values`.
-    A null is never one of them."""
-    listed = values.toDF("__value").where("__value is not null").distinct().withColumn(flag, F.lit(True))
-    return rows.join(listed, F.col(column) == F.col("__value"), "left").drop("__value").withColumn(flag, F.coalesce(flag, F.lit(False)))
-
-
 def blocklist_decisions(suspects: DataFrame, phone_allowlist: DataFrame, allowed_members: DataFrame, exemptions: DataFrame, identifiers: DataFrame | None = None) -> DataFrame:
     """Every suspect contact with each rule that frees it as a flag of its own,
     and blocked where none does. The blocked rows are those the blocklist

@@ -522,12 +522,7 @@ def discount_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage of every linking key among active profiles."""
-    profiles = _run(spark, data_dir).profiles
-    out = None
-    for _, key in FANOUT_COLUMNS:
-        one = A.key_coverage(profiles, key)
-        out = one if out is None else out.unionByName(one)
-    return out
+    return A.key_coverage(_run(spark, data_dir).profiles)
 
 
 def cohort_rings(spark: SparkSession, data_dir: str, year: int | None = None, month: int | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringscope.operators.cases import flag_members_of
+from ringscope.functions.joins import flag_members_of
 from ringscope.session import join_path, prepare_session
 from ringscope.sources.store import replace_table, table_exists
 from ringscope.sources.tables import read_table

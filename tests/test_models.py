@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
 from ringscope.functions.scaling import minmax_scale
 from ringscope.operators import models
 
@@ -20,3 +24,61 @@ def test_forest_without_ring_members_predicts_none(spark):
     table = spark.createDataFrame(rows, "member_id long, label double, features array<double>")
     found = models.predict_members(models.train_forest(table), table).collect()
     assert {(r.probability, r.prediction) for r in found} == {(0.0, 0.0)}
+
+
+@pytest.fixture(scope="module")
+def labelled(spark):
+    """Made-up detector rows: ring members have a high first fan-out; each member has two rows."""
+    rng, rows = np.random.default_rng(1), []
+    for member in range(600):
+        for _ in range(2):
+            values = rng.integers(1, 4, len(models.FANOUTS)).astype(float)
+            values[0] += 20 * (member % 3 == 0)
+            rows.append((member, *values.tolist()))
+    table = spark.createDataFrame(rows, "member_id long, " + ", ".join(f"{c} double" for c in models.FANOUTS))
+    rings = spark.createDataFrame([(m,) for m in range(0, 600, 3)] * 2 + [(9999,)], "member_id long")
+    return models.label_members(table, rings)
+
+
+def test_labels_and_features(labelled):
+    rows = models.assemble_features(labelled).collect()
+    assert len(rows) == 1200 and all(r.label == float(r.member_id % 3 == 0) for r in rows)
+    first = labelled.orderBy("member_id").first()
+    assert [first[c] for c in models.FANOUTS] in [r.features for r in rows if r.member_id == first.member_id]
+
+
+def test_split_keeps_members_whole(labelled):
+    split = models.split_train_test(models.assemble_features(labelled))
+    sides = split.groupBy("member_id").agg(F.count_distinct("side").alias("n"), F.first("side").alias("side")).collect()
+    assert {r.n for r in sides} == {1}
+    assert 0.85 < sum(r.side == "train" for r in sides) / 600 < 0.95
+    again = models.split_train_test(models.assemble_features(labelled).repartition(5))
+    assert sorted(map(str, again.collect())) == sorted(map(str, split.collect()))
+
+
+def test_models_find_the_telling_feature(labelled):
+    split = models.split_train_test(models.assemble_features(labelled))
+    train, test = (split.where(F.col("side") == side) for side in ("train", "test"))
+    found = models.evaluate(models.predict_members(models.train_forest(train), test), "forest").first()
+    assert found.accuracy > 0.95 and found.test_rows == test.count()
+    summary = models.logistic_summary(models.train_logistic(train))
+    weights = {name: weight for name, weight, _ in summary}
+    assert weights[models.FANOUTS[0]] > 0 and all(abs(weights[c]) < 0.01 for c in models.FANOUTS[1:])
+    history = summary[-1][2]
+    assert history[-1] < history[0]
+
+
+def test_evaluation_by_hand(spark):
+    rows = spark.createDataFrame([(1.0, 1.0), (1.0, 0.0), (0.0, 0.0), (0.0, 0.0), (0.0, 1.0)], "label double, prediction double")
+    row = models.evaluate(rows, "m").first()
+    assert (row.model, row.test_rows, row.accuracy, row.majority) == ("m", 5, 0.6, 0.6) and row.error == pytest.approx(0.4)
+    assert models.evaluate(rows.limit(0), "m").first().accuracy is None
+
+
+def test_components_equal_those_of_the_covariance(labelled):
+    table = models.assemble_features(labelled)
+    rows = models.pca_features(table, 2).collect()
+    data = np.array([r.features for r in table.collect()])
+    values, vectors = np.linalg.eigh(np.cov(data.T))
+    leading = np.sort(np.abs(data @ vectors[:, -1]))
+    assert np.allclose(np.sort([abs(r.pc[0]) for r in rows]), leading, atol=1e-6)
