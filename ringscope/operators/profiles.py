@@ -270,32 +270,33 @@ def prepare_profiles(
 
 
 def fanout_features(profiles: DataFrame, fanout: DataFrame, hot_weight: int = DEFAULT_HOT_WEIGHT) -> DataFrame:
-    """Attach the eleven fan-outs, each by a lookup join of the key value to
-    the fan-out table of that key; values shared by more than `hot_weight`
-    members are joined by broadcast so they never crowd one task. A NULL key
-    falls back to the device fan-out, then to the phone fan-out, then 0."""
-    crowded = {
-        r["key_name"]: r["n"]
-        for r in fanout.where(F.col("members") > hot_weight).groupBy("key_name").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-    out = profiles
-    for f, k in FANOUT_COLUMNS:
-        table = fanout.where(F.col("key_name") == k)
-        out = balanced_lookup(
-            out, k, table, "key_value", "members", f"__f_{k}", "members", hot_weight, n_hot=crowded.get(k, 0)
-        )
-    dev = F.col("__f_device_id")
-    phone = F.col("__f_recept_phone")
+    """Attach the eleven fan-outs. A NULL key falls back to the device fan-out,
+    then to the phone fan-out, then 0.
+
+    The keys of a row decide its fan-outs, so they are looked up as narrow rows,
+    all in one join, and gathered for each combination of keys; the wide
+    profiles are joined once. Values shared by more than `hot_weight` members
+    are looked up by broadcast, so they never crowd one task."""
+    keys = [k for _, k in FANOUT_COLUMNS]
+    told_apart = [part for k in keys for part in (F.col(k).isNull(), F.col(k))]
+    row = F.struct(F.xxhash64(*told_apart).alias("x"), F.xxhash64(F.lit(1), *told_apart).alias("y"))
+    marked = profiles.withColumn("__row", row)
+    named = lambda name, value: F.concat(name, F.lit("="), value)
+    entries = F.array(*[F.struct(F.lit(k).alias("key_name"), named(F.lit(k), F.col(k).cast("string")).alias("__key")) for k in keys])
+    narrow = marked.select("__row", F.inline(entries)).where(F.col("__key").isNotNull()).distinct()
+    table = fanout.select(named(F.col("key_name"), F.col("key_value")).alias("__value"), "members")
+    found = balanced_lookup(narrow, "__key", table, "__value", "members", "__found", "members", hot_weight)
+    gathered = found.groupBy("__row").agg(*[F.max(F.when(F.col("key_name") == k, F.col("__found"))).alias(f"__f_{k}") for k in keys])
     fallback = (
-        F.when(F.col("device_id").isNotNull(), dev)
-        .when(F.col("recept_phone").isNotNull(), phone)
+        F.when(F.col("device_id").isNotNull(), F.col("__f_device_id"))
+        .when(F.col("recept_phone").isNotNull(), F.col("__f_recept_phone"))
         .otherwise(F.lit(0).cast("bigint"))
     )
     fanouts = {
         f: F.when(F.col(k).isNotNull(), F.col(f"__f_{k}")).otherwise(fallback).cast("bigint")
         for f, k in FANOUT_COLUMNS
     }
-    return out.withColumns(fanouts).select(*profiles.columns, *fanouts.keys())
+    return marked.join(gathered, "__row", "left").withColumns(fanouts).select(*profiles.columns, *fanouts.keys())
 
 
 def profile_orders(orders: DataFrame, profiles: DataFrame) -> DataFrame:

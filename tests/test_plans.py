@@ -57,3 +57,15 @@ def test_order_scan_pushes_the_year_filter(spark, data_root):
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThanOrEqual(sale_time" in plan
+
+
+def test_wide_profiles_are_joined_once_for_all_fanouts(spark):
+    from ringscope.config import FANOUT_COLUMNS
+    from ringscope.operators.profiles import fanout_features
+
+    profiles = spark.createDataFrame([("v",) * 12], ", ".join(f"{k} string" for k in [*(k for _, k in FANOUT_COLUMNS), "wide"]))
+    fanout = spark.createDataFrame([("ip", "v", 3), ("device_id", "v", 2)], "key_name string, key_value string, members long")
+    found = fanout_features(profiles, fanout)
+    assert (found.first().ipmemnum, found.first().devmemnum, found.first().namememnum) == (3, 2, None)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 2
