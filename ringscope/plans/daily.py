@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from dataclasses import replace
 import uuid
+from collections.abc import Collection
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +35,11 @@ from ringscope.sources.store import (
     create_partitioned,
     overwrite_partition,
     partition_path,
+    read_current,
     read_partitioned,
     replace_table,
     table_exists,
+    write_table,
 )
 from ringscope.sources.tables import Sources
 
@@ -60,6 +63,13 @@ HISTORY_DDL = (
     "day string, special string"
 )
 
+# Source tables that a daily run reads.
+DAILY_SOURCES = (
+    "members", "shop_orders", "checkouts", "order_lines", "track_events", "coupons", "abnormal_orders", "phone_allowlist", "exemptions"
+)
+# Stages that depend on the source tables alone, not on detection.
+PREPARATION = ("sightings", "latest_events", "order_ids", "latest_orders", "identity", "coupons_by_member", "prepared")
+
 
 class DailyRun:
     """One day's run of the detector over one source folder."""
@@ -127,18 +137,18 @@ class DailyRun:
         """Feature preparation job: replaces the base, fan-out, profiles,
         profile orders, population and member allowlist tables."""
         s = self.src
-        base = replace_table(P.member_base(s.shop_orders, self.identity, s.members), self.prepared_path("base"))
-        fanout = replace_table(P.key_fanout(base), self.prepared_path("key_fanout"))
-        profiles = replace_table(
+        base = write_table(P.member_base(s.shop_orders, self.identity, s.members), self.prepared_path("base"))
+        fanout = write_table(P.key_fanout(base), self.prepared_path("key_fanout"))
+        profiles = write_table(
             P.prepare_profiles(s.shop_orders, base, self.coupons_by_member, fanout, self.config.window_start),
             self.prepared_path("profiles"),
         )
-        orders = replace_table(P.profile_orders(s.shop_orders, profiles), self.prepared_path("profile_orders"))
-        population = replace_table(
+        orders = write_table(P.profile_orders(s.shop_orders, profiles), self.prepared_path("profile_orders"))
+        population = write_table(
             P.member_population(s.members, s.shop_orders, self.config.population_cut_year),
             self.prepared_path("member_population"),
         )
-        allowlist = replace_table(
+        allowlist = write_table(
             P.member_allowlist(s.phone_allowlist, s.shop_orders, s.members), self.prepared_path("member_allowlist")
         )
         return {
@@ -339,7 +349,7 @@ class DailyRun:
 
     def current_blocklist(self) -> DataFrame:
         self.published
-        return self.spark.read.parquet(self.path("blocklist"))
+        return read_current(self.spark, self.path("blocklist"))
 
     def gate(self, min_rows: int | None = None) -> DataFrame:
         return B.output_gate(self.current_blocklist(), self.config.min_blocklist_rows if min_rows is None else min_rows)
@@ -393,55 +403,35 @@ class DailyRun:
         return self.spark.createDataFrame(counts, "report string, rows bigint")
 
     # ------------------------------------------------------------------
-    def reset_detection(self) -> None:
-        """Forget detection and publication stages so they are rebuilt."""
-        for name in (
-            "detector_rows",
-            "identity_pairs",
-            "behaviour",
-            "edges",
-            "components",
-            "degrees",
-            "ring_facts",
-            "register_peaks",
-            "sale_peaks",
-            "register_scores",
-            "device_scores",
-            "purchase_scores",
-            "ring_scores",
-            "member_scores",
-            "detected",
-            "suspects",
-            "allowed_suspects",
-            "exempted_suspects",
-            "published",
-        ):
-            self.__dict__.pop(name, None)
+    def start_again(self, keep: Collection[str] = PREPARATION) -> None:
+        """Forget the stages built so far, but for those in `keep`, so that they are rebuilt."""
+        for name in [n for n in self.__dict__ if isinstance(getattr(type(self), n, None), cached_property)]:
+            if name not in keep:
+                del self.__dict__[name]
         self._rings.clear()
 
-    def detection_inputs(self) -> tuple[str, ...]:
-        """Fingerprint of the stored tables detection reads: their data
-        files, which are renamed whenever a table is rewritten."""
-        files = []
-        for name in ("profiles", "profile_orders"):
-            files += self.spark.read.parquet(self.prepared_path(name)).inputFiles()
-        return tuple(sorted(files))
+    def source_state(self) -> tuple:
+        """Number of source files and a digest of their names, sizes and times,
+        which differ after any new delivery. Contents aren't read."""
+        paths = [join_path(self.source_dir, f"{name}.parquet") for name in DAILY_SOURCES]
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+        state = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return tuple(files.select("path", "length", "modificationTime").agg(F.count(F.lit(1)), state).first())
 
     def daily_ring_run(self, fail_on_gate: bool = False) -> DataFrame:
         """The whole day: prepare, detect, publish, gate, export the reports.
 
         Detection and publication are rerun, up to `max_attempts` attempts
-        in all, when a job fails, and when the gate fails while the stored
-        inputs of detection have changed since the attempt began (detection
-        is deterministic, so rerunning it over the same inputs cannot change
-        the outcome). When the gate still fails the run raises if
+        in all, when a job fails, and when the gate fails although source
+        tables have changed since the attempt began (over the same tables a
+        rerun gives the same rows). Changed tables are prepared again. When the gate still fails the run raises if
         `fail_on_gate`, else it logs an alert and keeps the published table.
         Returns the current blocklist."""
-        self.prepared
         error: Exception | None = None
+        state = self.source_state()
         for attempt in range(1, self.config.max_attempts + 1):
-            inputs = self.detection_inputs()
             try:
+                self.prepared
                 self.detected
                 self.published
                 self.check_gate()
@@ -450,14 +440,20 @@ class DailyRun:
             except B.OutputGateError as exc:
                 error = exc
                 log.warning("attempt %d: %s", attempt, exc)
-                if self.detection_inputs() == inputs:
+                if self.source_state() == state:
                     break
             except Exception as exc:
                 error = exc
                 log.warning("attempt %d failed: %s", attempt, exc)
                 if attempt == self.config.max_attempts:
                     raise
-            self.reset_detection()
+            before, state = state, self.source_state()
+            if state == before:
+                self.start_again()
+            else:
+                self.start_again(keep=())
+                self.src = Sources(self.spark, self.source_dir, self.src.orders_until)
+                self.build = uuid.uuid4().hex
         if error is not None:
             if fail_on_gate or not isinstance(error, B.OutputGateError):
                 raise error

@@ -1,6 +1,9 @@
 """Table storage of the jobs' outputs: whole tables and partitioned
 histories, as Parquet folders.
 
+A table that others read while it is replaced keeps each version in a folder of
+its own. A version counts once a marker beside it names it as complete.
+
 A run replaces exactly the partition it names: the partition folder is
 written with overwrite semantics, so an empty result empties that
 partition (dynamic partition overwrite would leave the old rows) and every
@@ -9,21 +12,55 @@ other partition stays untouched.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ringscope.session import join_path
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace a whole table with `df` and return the stored table."""
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` to a folder that nobody else reads yet, and return the stored table."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _folder(spark: SparkSession, path: str):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder name of a replaceable table's newest complete version."""
+    folder, files = _folder(spark, path)
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    return max((name[1:] for name in names if name.startswith("_")), default=None)
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace a whole table with `df` and return the stored table.
+
+    Until the new version is complete, `read_current` gives the old one, also
+    if the writing job dies. Old versions stay for those who still read them."""
+    spark = df.sparkSession
+    last = current_version(spark, path)
+    version = f"{int(last.split('-')[0]) + 1 if last else 1:08d}-{uuid.uuid4().hex}"
+    table = write_table(df, join_path(path, version))
+    marker, files = _folder(spark, join_path(path, f"_{version}"))
+    files.create(marker).close()
+    return table
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a table that `replace_table` writes."""
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no complete table in {path}")
+    return spark.read.parquet(join_path(path, version))
+
+
 def partition_path(path: str, spec: Sequence[tuple[str, object]]) -> str:
     return join_path(path, *[f"{k}={v}" for k, v in spec])
 
@@ -68,8 +105,3 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
-
-
-def with_partition_values(df: DataFrame, spec: Sequence[tuple[str, object]], types: dict[str, str]) -> DataFrame:
-    """Add the partition columns of `spec` as literal columns."""
-    return df.withColumns({k: F.lit(v).cast(types.get(k, "string")) for k, v in spec})

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ringscope.functions.joins import flag_members_of
 from ringscope.session import join_path, prepare_session
-from ringscope.sources.store import replace_table, table_exists
+from ringscope.sources.store import write_table, table_exists
 from ringscope.sources.tables import read_table
 from ringscope.streaming.identity import run_batches, stored, stream_table
 
@@ -54,7 +54,7 @@ def screen_orders_stream(spark: SparkSession, data_dir: str, blocklist: DataFram
     prepare_session(spark)
     values = join_path(out, "blocked")
     if not table_exists(spark, join_path(out, "checkpoint")):
-        replace_table(blocked_values(blocklist, read_table(spark, data_dir, "order_lines")), values)
+        write_table(blocked_values(blocklist, read_table(spark, data_dir, "order_lines")), values)
     blocked = spark.read.schema("kind string, value string").parquet(values)
     run_batches(stream_table(spark, data_dir, "shop_orders", source, max_files), out, lambda batch: screen(batch, blocked))
     return stored(spark, out, SCREENED_DDL).dropDuplicates(["order_no"])

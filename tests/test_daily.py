@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -12,7 +13,7 @@ from ringscope.config import RunConfig
 from ringscope.operators.blocklist import OutputGateError
 from ringscope.plans import queries
 from ringscope.plans.daily import HISTORY_DDL, DailyRun, forget_runs
-from ringscope.sources.store import read_partitioned
+from ringscope.sources.store import read_current, read_partitioned, replace_table, write_table
 from tests.helpers import rows_of
 
 
@@ -67,3 +68,40 @@ def test_gate_failure_raises_when_asked(spark, data_root):
                    config=RunConfig(min_blocklist_rows=10**9))
     with pytest.raises(OutputGateError):
         run.daily_ring_run(fail_on_gate=True)
+
+
+def test_changed_sources_are_prepared_again(spark, data_root):
+    data = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "shop")
+    shutil.copytree(os.path.join(data_root, "sf0.001"), data, copy_function=shutil.copyfile)
+
+    class Delivery(DailyRun):
+        """A run during whose first attempt a table is delivered anew."""
+
+        builds = []
+
+        def check_gate(self):
+            self.builds.append((self.build, self.population.count()))
+            if len(self.builds) == 1:
+                members = spark.read.parquet(os.path.join(data_root, "sf0.001", "members.parquet"))
+                members.where("register_time < '2016-01-01'").toPandas().to_parquet(os.path.join(data, "members.parquet"), coerce_timestamps="us")
+            super().check_gate()
+
+    run = Delivery(spark, data, warehouse=tempfile.mkdtemp(prefix="run-", dir="/tmp"), config=RunConfig(min_blocklist_rows=10**9))
+    run.daily_ring_run()
+    assert len(run.builds) == 2, "one rerun for the new table, none after it"
+    assert run.builds[0][0] != run.builds[1][0] and run.builds[0][1] > run.builds[1][1]
+
+
+def test_readers_see_the_old_table_until_the_new_one_is_whole(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "blocklist")
+    with pytest.raises(FileNotFoundError):
+        read_current(spark, path)
+    replace_table(spark.range(3), path)
+    reader = read_current(spark, path)
+    # A writer that died before its version was complete.
+    write_table(spark.range(9), os.path.join(path, "00000002-unfinished"))
+    assert read_current(spark, path).count() == 3
+    assert replace_table(spark.range(5), path).count() == 5
+    assert (read_current(spark, path).count(), reader.count()) == (5, 3)
+    replace_table(reader.limit(0), path)
+    assert read_current(spark, path).count() == 0
