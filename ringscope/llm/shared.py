@@ -70,7 +70,8 @@ def lookup(df: DataFrame, key: str, table: DataFrame, rows: str) -> DataFrame:
     `rows` the number of df's rows that have it.
 
     Rows of crowded keys get theirs from a broadcast of at most
-    `CROWDED_SHARE` rows and are scattered in the shuffled join of the rest.
+    `CROWDED_SHARE` rows and are scattered in the shuffled join of the rest, as are
+    rows without a key, which match nothing.
     """
     values = [c for c in table.columns if c != key]
     total = table.agg(F.sum(rows).alias("__total"))
@@ -80,7 +81,7 @@ def lookup(df: DataFrame, key: str, table: DataFrame, rows: str) -> DataFrame:
     rest = marked.where(~crowded).select(F.col(key).alias("__r"), F.struct(*values).alias("__rest"), F.lit(0).alias("__s"))
     out = df.join(F.broadcast(few), F.col(key) == F.col("__k"), "left")
     plain = [f.name for f in df.schema if f.dataType.typeName() not in ("map", "variant")]
-    scatter = F.when(F.col("__few").isNotNull(), 1 + F.pmod(F.xxhash64(*plain), F.lit(1 << 20))).otherwise(0)
+    scatter = F.when(F.col("__few").isNotNull() | F.col(key).isNull(), 1 + F.pmod(F.xxhash64(*plain), F.lit(1 << 20))).otherwise(0)
     out = out.withColumn("__t", scatter).join(rest, (F.col(key) == F.col("__r")) & (F.col("__t") == F.col("__s")), "left")
     got = F.coalesce("__few", "__rest")
     return out.select(*[df[c] for c in df.columns], *[got[v].alias(v) for v in values])

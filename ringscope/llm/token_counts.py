@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ringscope.llm.shared import write_shared
 from ringscope.llm.tokenizer import encoding, read_rank_file
 
 # Lengths per band of the two-level suffix sum.
@@ -42,7 +43,9 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     quantile: share of documents of at most this length.
     An empty input gives no rows.
     """
-    counts = lengths.groupBy("length").agg(F.count(F.lit(1)).alias("docs")).withColumn("tokens", F.col("length") * F.col("docs"))
+    # All that follows reads these few rows again, so texts are encoded once.
+    counts = write_shared(lengths.groupBy("length").agg(F.count(F.lit(1)).alias("docs")), "lengths")
+    counts = counts.withColumn("tokens", F.col("length") * F.col("docs"))
     counts = counts.withColumn("band", F.floor(F.col("length") / BAND))
     bands = counts.groupBy("band").agg(F.sum("docs").alias("d"), F.sum("tokens").alias("t"))
     after = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringscope.llm import mixing, neighbours, revisits, sharding
+from ringscope.llm.shared import lookup
 
 
 def test_differencing_beats_dealing_in_turn():
@@ -125,3 +126,21 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert got[3].headers == {"etag": 'W/"2"', "date": "new"}
     assert got[4].headers == {"etag": '"1"', "content-length": "3", "date": "old"}
     assert revisits.resolve_revisits(records.limit(0)).count() == 0
+
+
+def test_lookup_scatters_rows_without_a_key(spark):
+    rows = spark.createDataFrame([(i, None if i % 3 else i % 2) for i in range(600)], "id long, k long")
+    table = spark.createDataFrame([(0, 100, "even"), (1, 100, "odd")], "k long, n long, name string")
+    found = lookup(rows, "k", table, "n").collect()
+    assert {(r.id, r.k, r.name) for r in found} == {(i, None, None) if i % 3 else (i, i % 2, ("even", "odd")[i % 2]) for i in range(600)}
+    assert len(found) == 600
+    # Of 5,000 keys none is crowded, so the rest is joined by key.
+    table = spark.range(5000).select(F.col("id").alias("k"), F.lit(1).alias("n"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = lookup(rows.where("k is null"), "k", table, "n").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(sizes) > 1 and max(r["count"] for r in sizes) < 200
