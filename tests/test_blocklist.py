@@ -92,6 +92,22 @@ def test_append_partition(spark):
     assert got == [("a", "d1", "black"), ("b", "d1", "black")]
 
 
+def test_partitions_without_versions_are_read_and_replaced(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "scores")
+    ddl = "x bigint, day string"
+    assert store.create_partitioned(spark, path, ddl).count() == 0
+    for day in ("d1", "d2"):
+        spark.range(3).toDF("x").write.parquet(store.partition_path(path, [("day", day)]))
+    old = store.read_partition(spark, path, [("day", "d1")], ddl)
+    store.overwrite_partition(spark.range(1).toDF("x"), path, [("day", "d1")])
+    # A writer that died before its version was complete.
+    store.write_table(spark.range(9).toDF("x"), os.path.join(path, "day=d2", "00000001-unfinished"))
+    store.append_partition(spark.range(7, 8).toDF("x"), path, [("day", "d1")])
+    got = rows_of(store.create_partitioned(spark, path, ddl))
+    assert got == [(0, "d1"), (0, "d2"), (1, "d2"), (2, "d2"), (7, "d1")]
+    assert (old.count(), store.read_partition(spark, path, [("day", "d2")], ddl).count()) == (3, 3)
+
+
 def test_load_list_takes_first_field_of_every_line(spark):
     # made-up phone numbers for the test
     lines = spark.createDataFrame([("10000000001 ",), ("10000000002",), ("10000000002",), ("",), ("a b c",)], "value string")

@@ -52,6 +52,20 @@ def test_run_days_are_independent(spark, data_root):
     assert {r.day for r in again.scores_so_far().select("day").distinct().collect()} == {16}
 
 
+def test_runs_of_the_same_day_keep_what_they_read(spark, data_root):
+    data = os.path.join(data_root, "sf0.001")
+    warehouse = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = DailyRun(spark, data, warehouse=warehouse)
+    frames = [first.daily_suspects(), first.monthly_stats(), first.published, first.legacy_scored]
+    rows = [rows_of(df) for df in frames]
+    first = DailyRun(spark, data, warehouse=warehouse)
+    frames = [first.daily_suspects(), first.monthly_stats(), first.published, first.legacy_scored]
+    other = DailyRun(spark, data, warehouse=warehouse)
+    assert other.export_reports().count() == 3
+    assert other.published.count() == len(rows[2]) and other.legacy_scored.count() == len(rows[3])
+    assert [rows_of(df) for df in frames] == rows and rows[0] and rows[2]
+
+
 def test_appended_exemptions_stay(spark, data_root):
     data = os.path.join(data_root, "sf0.001")
     before = queries.append_exemption(spark, data).count()
