@@ -10,6 +10,10 @@ Which blocks meet follows from the same rule. Cut a length into a few windows:
 near words agree on everything outside the window in which their common prefix
 ends. So only words that are equal outside a window share a block, and blocks
 of many words are split into tiles.
+
+All joins here are sort-merge joins by hint. Spark estimates a table from its
+compressed files, which for short words are many times smaller than the rows
+made of them, and would gather millions of those in the driver to broadcast them.
 """
 
 from __future__ import annotations
@@ -67,7 +71,7 @@ def tiles(rows: DataFrame) -> DataFrame:
     `TILE` words is one tile, compared with itself."""
     sizes = rows.groupBy("block").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
     parts = F.ceil(F.col("rows") / TILE)
-    own = rows.join(sizes, "block").withColumn("tile", F.pmod(F.xxhash64("word"), parts))
+    own = rows.join(sizes.hint("merge"), "block").withColumn("tile", F.pmod(F.xxhash64("word"), parts))
     met = own.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
     cell = F.least("tile", "other") * parts + F.greatest("tile", "other")
     return met.select(*own.drop("rows").columns, cell.alias("cell"), (F.col("tile") != F.col("other")).alias("across"))
@@ -141,7 +145,7 @@ def follow_forms(forms: DataFrame) -> DataFrame:
     roots = write_shared(forms.select("word", F.col("form").alias("root")), "spelling-roots")
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        joined = write_shared(roots.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "spelling-roots")
+        joined = write_shared(roots.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "spelling-roots")
         if joined.where("moved").isEmpty():
             return joined.select("word", "root")
         roots = joined.select("word", "root")
@@ -160,9 +164,9 @@ def spelling_variants(docs: DataFrame, text: str = "text") -> DataFrame:
     best = F.min(F.struct((-F.col("near_n")).alias("order"), F.col("near").alias("form")))
     near = near_words(words).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best.alias("best"))
     leads = -F.col("best.order") >= F.col("n") * LEAD
-    known = words.join(near, "word", "left").select(
+    known = words.join(near.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(leads, F.col("best.form")).alias("form"), F.when(leads, -F.col("best.order")).alias("form_n")
     )
     known = write_shared(known, "spelling-forms")
     roots = follow_forms(known.where("form is not null"))
-    return known.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return known.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

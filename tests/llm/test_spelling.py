@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from ringscope.llm import spelling
+from ringscope.llm.shared import write_shared
 
 
 def one_edit(a: str, b: str) -> bool:
@@ -63,3 +64,11 @@ def test_no_words_give_no_variants(spark):
     docs = spark.createDataFrame([(None,), ("",), ("rare words only",)], "text string")
     assert spelling.spelling_variants(docs).count() == 0
     assert spelling.spelling_variants(docs.limit(0)).count() == 0
+
+
+def test_word_rows_are_never_broadcast(spark, texts):
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    words = write_shared(spelling.count_words(docs), "words")
+    for rows in (spelling.tiles(spelling.blocks(words)), spelling.spelling_variants(docs)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
