@@ -9,9 +9,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ringscope.operators import profiles as P
+from ringscope.sources.store import overwrite_partition, read_partition
 from ringscope.sources.tables import read_table
 from ringscope.streaming import identity as S
-from tests.helpers import rows_of
+from ringscope.streaming.screening import blocked_values
+from tests.helpers import rows_of, table
 
 
 def _split(df, folder, parts, key):
@@ -63,3 +65,14 @@ def test_order_identity_stream_matches_batch(spark, odd):
                 os.link(os.path.join(p, f), os.path.join(source, f"{os.path.basename(p)}-{f}"))
     got = S.order_identity_stream(spark, odd, os.path.join(work, "out"), source=source, max_files=1)
     assert rows_of(got) == expected
+
+
+def test_blocklist_that_is_replaced_can_still_be_screened_with(spark):
+    history = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "blocklist_history")
+    ddl, day = "member_id string, recept_phone string, recept_address_detail string, device_id string, day string", [("day", "d1")]
+    row = ("7", None, None, "dev", "d1")
+    overwrite_partition(spark.createDataFrame([row], ddl), history, day)
+    published = read_partition(spark, history, day, ddl)
+    overwrite_partition(spark.createDataFrame([], ddl), history, day)
+    lines = table(spark, "order_lines", [{"order_no": 5, "device_no": "dev"}, {"order_no": 6, "device_no": "other"}])
+    assert rows_of(blocked_values(published, lines)) == [("device_match", "5"), ("member_match", "7")]
