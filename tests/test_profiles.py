@@ -270,3 +270,15 @@ def test_fanout_features_with_crowded_values(spark):
     tiled = {r["member_id"]: r for r in P.fanout_features(profiles, fanout, hot_weight=5).collect()}
     assert plain == tiled
     assert tiled[3]["ipmemnum"] == 40 and tiled[3]["devmemnum"] == 10 and tiled[3]["namememnum"] == 10
+
+
+def test_values_of_one_member_need_no_lookup(spark):
+    from ringscope.config import COMPOSITE_KEYS
+
+    keys = ["ip", "device_id", "recept_phone", "recept_name", "recept_address_same"] + [k for k, _, _ in COMPOSITE_KEYS]
+    rows = [tuple([m, "shared", None if m % 5 == 0 else f"d{m // 2}", f"p{m}" if m % 3 else None, f"n{m % 4}"] + [None] * (len(keys) - 4)) for m in range(20)]
+    base = spark.createDataFrame(rows + rows[:3], "member_id bigint, " + ", ".join(f"{k} string" for k in keys))
+    fanout = P.key_fanout(base)
+    plain = rows_of(P.fanout_features(base, fanout))
+    assert rows_of(P.fanout_features(base, fanout, complete=True)) == plain and len(plain) == 23
+    assert rows_of(P.fanout_features(base, fanout.where("members > 1"), complete=True)) == plain
