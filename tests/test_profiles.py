@@ -282,3 +282,31 @@ def test_values_of_one_member_need_no_lookup(spark):
     plain = rows_of(P.fanout_features(base, fanout))
     assert rows_of(P.fanout_features(base, fanout, complete=True)) == plain and len(plain) == 23
     assert rows_of(P.fanout_features(base, fanout.where("members > 1"), complete=True)) == plain
+
+
+def _shuffles(df) -> int:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange hashpartitioning")
+
+
+def test_latest_identity_is_shuffled_once(spark):
+    rows = [{"member_id": m % 3, "device_id": f"d{m % 4}", "event_code": "76", "event_time": ts(f"2018-04-0{1 + m % 2} 10:00:00")} for m in range(24)]
+    events = table(spark, "track_events", rows + rows[:5])
+    out = P.latest_event_identity(P.tracking_identity(events, distinct=False))
+    assert rows_of(out) == rows_of(P.latest_event_identity(P.tracking_identity(events))) and out.count() == 6
+    assert _shuffles(out) == 1
+
+
+def test_only_contacts_with_a_recent_valid_order_are_active(spark):
+    def order(member, phone, day, valid="1"):
+        contact = {"recept_name": "n", "recept_phone": phone, "recept_address_detail": "a"}
+        return {"order_no": 1, "member_id": member, "online_order_ind": "1", "order_va_ind": valid, "sale_time": ts(f"2018-{day} 00:00:00"), **contact}
+
+    old, new = "03-16", "03-17"
+    rows = [order(1, "p", old), order(1, "p", new), order(1, "q", old), order(2, "p", new, "0"), order(2, "p", old), order(None, "p", new), order(3, None, new), order(4, "", new)]
+    identity = spark.createDataFrame([(1, "i", "d"), (4, "i", "e")], "member_id bigint, ip string, device_id string")
+    base = P.member_base(table(spark, "shop_orders", rows), identity, table(spark, "members", [{"member_id": 1}]))
+    coupons = P.coupon_summary(table(spark, "coupons", []))
+    found = P.prepare_profiles(base, coupons, P.key_fanout(P.without_composite_keys(base), P.composite_keys), dt.date(2018, 3, 17))
+    assert base.count() == 6
+    assert rows_of(found, "member_id", "recept_phone", "ip_phone", "ipmemnum", "devmemnum") == [(1, "p", "i|p", 2, 1), (4, None, None, 2, 1)]
