@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ringscope.config import BEHAVIOUR_RULES, FANOUTS, IDENTITY_RULES, PrototypeRules
+from ringscope.config import BEHAVIOUR_RULES, FANOUTS, IDENTITY_RULES, EdgeRule, PrototypeRules
 from ringscope.functions.pairs import tiled_pairs
 from ringscope.operators import linking as L
 from tests.helpers import rows_of, ts
@@ -230,6 +230,40 @@ def _wide_rows(spark, n, seed):
     )
 
 
+def test_strong_edges_are_those_of_all_identity_pairs(spark):
+    rng = random.Random(5)
+    near = ts("2018-03-01 10:00:00")
+    rows = []
+    for _ in range(150):
+        row = {"member_id": rng.randint(1, 60), **{g: rng.choice([0.5, 3.0]) for g in GATES}}
+        row |= {k: rng.choice([None, f"{k}{rng.randint(1, 12)}"]) for k in KEYS}
+        row |= {c: rng.choice([near, ts("2018-01-01 00:00:00")]) for c in ("register_time", "online_last_sale_time")}
+        row |= {"coupon_last_time": rng.choice([near, None]), "online_total_sale_amt": rng.choice([Decimal("5"), Decimal("90"), None])}
+        rows.append(row)
+    scaled = scaled_rows(spark, rows)
+    every = L.strong_edges(L.behaviour_points(L.identity_points(scaled), scaled))
+    assert rows_of(L.find_strong_edges(scaled)) == rows_of(every)
+    assert 0 < every.count() < L.behaviour_points(L.identity_points(scaled), scaled).count()
+
+
+def test_members_that_only_share_a_crowded_ip_are_not_stored_as_pairs(spark):
+    far = [{"member_id": i, "ip": "carrier", "ipmemnum": 99.0, "online_total_sale_amt": Decimal(50 * i)} for i in range(1, 81)]
+    alike = [{"member_id": i, "ip": "carrier", "ipmemnum": 99.0, "device_id": "d", "devmemnum": 3.0} for i in (101, 102)]
+    times = ("register_time", "online_first_sale_time", "online_last_sale_time")
+    for i, row in enumerate(far):
+        row |= {t: ts(f"2017-0{1 + i % 9}-{10 + i // 9} 00:00:00") for t in times}
+    scaled = scaled_rows(spark, far + alike)
+    assert L.identity_points(scaled).count() == 82 * 81 // 2
+    likely = L.likely_edges(L._gated_rows(scaled, IDENTITY_RULES), scaled, IDENTITY_RULES, BEHAVIOUR_RULES, EdgeRule())
+    assert rows_of(likely) == [(101, 102)]
+
+
+def test_pairs_that_are_not_wanted_do_not_leave_the_join(spark):
+    values = spark.createDataFrame([("g", i) for i in range(40)], "key string, member bigint")
+    pairs = tiled_pairs(values, ["key"], tile=8, keep=lambda a, b: F.col(a) + F.col(b) == 40)
+    assert rows_of(pairs.select("src", "dst")) == sorted([(i, 40 - i) for i in range(1, 20)], key=repr)
+
+
 def test_blocked_similarity_equals_cross_product(spark):
     wide = _wide_rows(spark, 60, 11)
     rules = PrototypeRules()
