@@ -15,7 +15,7 @@ from ringscope.operators import blocklist as B
 from ringscope.operators import cases as C
 from ringscope.operators import history as H
 from ringscope.operators.legacy import phone_area_score
-from ringscope.plans.daily import DailyRun
+from ringscope.plans.daily import DailyRun, runs_as_of
 from ringscope.sources.tables import read_table
 from ringscope.streaming import identity, screening
 from tests.helpers import rows_of, table, ts
@@ -140,3 +140,16 @@ def test_prefixes_of_one_city_are_one_area(spark):
     members = table(spark, "members", [{"member_id": 1, "mobile": "13800009999"}, {"member_id": 3}])
     found = {r.ring_id: (r.recipient_areas, r.registered_areas) for r in phone_area_score(rings, orders, members, areas).collect()}
     assert found == {1: (2, 1), 2: (0, 0)}
+
+
+def test_past_runs_share_their_preparation(spark, data_root):
+    """Each day's profiles, base and fan-outs are those of a run that prepares its own."""
+    folder, days = os.path.join(data_root, "odd"), [dt.date(2018, 3, 20), dt.date(2018, 4, 16)]
+    runs = runs_as_of(spark, folder, reversed(days + days))
+    assert list(runs) == days
+    for day, run in runs.items():
+        alone = DailyRun(spark, folder, tempfile.mkdtemp(prefix="run-", dir="/tmp"), RunConfig(day=day), as_of_day=True)
+        for name in ("profiles", "base", "key_fanout", "profile_orders"):
+            found, expected = run.prepared[name], alone.prepared[name]
+            assert found.columns == expected.columns and found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty(), name
+        assert not run.profiles.isEmpty()
