@@ -29,6 +29,25 @@ def test_seeds_reach_same_names_and_addresses(spark):
     assert rows_of(found, "seed_member_id", "match_kind", "member_id") == [(1, "address", 3), (1, "both", 1), (1, "both", 4), (1, "name", 2)]
 
 
+def test_seed_matches_arise_once(spark):
+    """A seed with many rows of one name or address reports each match once, which no
+    later step over all matches has to see to."""
+    fields = ", ".join(f"{c} {'long' if c == 'member_id' else 'string'}" for c in A.BASE_COLUMNS)
+    names, addresses = [None, " ", "Li", "Li ", "Wu"], [None, "", "Road 1", " Road 1", "Road 2", "Road 3"]
+    contacts = [(m, n, a) for m in range(4) for i, n in enumerate(names) for j, a in enumerate(addresses) if (i * 5 + j * 3 + m * 7) % 4 < 2]
+    base = spark.createDataFrame([tuple({"member_id": m, "recept_name": n, "recept_address_detail": a}.get(c) for c in A.BASE_COLUMNS) for m, n, a in contacts], fields)
+    bare = lambda x: (x or "").strip(" ") or None
+    expected = set()
+    for m, n, a in contacts:
+        for seed, sn, sa in contacts:
+            name, address = bare(n) is not None and bare(n) == bare(sn), bare(a) is not None and bare(a) == bare(sa)
+            if seed in (1, 2) and (name or address):
+                expected.add((seed, "both" if name and address else "name" if name else "address", m, n, a))
+    found = A.seed_expansion(base, spark.createDataFrame([(1,), (2,)], "member_id long"))
+    assert rows_of(found, "seed_member_id", "match_kind", "member_id", "recept_name", "recept_address_detail") == sorted(expected, key=repr)
+    assert found._jdf.queryExecution().optimizedPlan().nodeName() == "Union"
+
+
 def test_ring_features_leave_out_the_root(spark):
     components = spark.createDataFrame([(1, 1), (2, 1), (3, 1)], "member_id long, component long")
     facts = spark.createDataFrame([(1, 5, ts("2018-01-01")), (2, 6, ts("2018-01-02"))], "member_id long, paid int, register_time timestamp")
